@@ -72,6 +72,38 @@ def nearest_center(features: Column, centers: Column, dim: int, max_k: int) -> C
     return options[0] if len(options) == 1 else F.least(*options)
 
 
+def flatten_centers(centers: Column, dim: int, max_k: int) -> list[Column]:
+    """Spread a packed center array into plain columns `_cid{j}` and `_c{j}_{i}`.
+
+    Applied to the small centers table, so that the per-vector distance
+    expression reads plain columns instead of nested array lookups.
+    """
+    cols = []
+    for j in range(max_k):
+        c = F.get(centers, j)
+        cols.append(c["cluster_id"].alias(f"_cid{j}"))
+        for i in range(dim):
+            cols.append(F.get(c["center"], i).alias(f"_c{j}_{i}"))
+    return cols
+
+
+def flat_center_columns(dim: int, max_k: int) -> list[str]:
+    return [n for j in range(max_k) for n in [f"_cid{j}", *[f"_c{j}_{i}" for i in range(dim)]]]
+
+
+def nearest_flat(features: Column, dim: int, max_k: int) -> Column:
+    """Nearest center among flattened center columns, as struct(sq_dist, cluster_id)."""
+    options = []
+    for j in range(max_k):
+        total = None
+        for i in range(dim):
+            d = F.get(features, i) - F.col(f"_c{j}_{i}")
+            total = d * d if total is None else total + d * d
+        cid = F.col(f"_cid{j}")
+        options.append(F.when(cid.isNotNull(), F.struct(total.alias("sq_dist"), cid.alias("cluster_id"))))
+    return options[0] if len(options) == 1 else F.least(*options)
+
+
 def array_mean(sums: Sequence[Column], count: Column) -> Column:
     """Array of sums[i] / count."""
     return F.array(*[s / count for s in sums])

@@ -23,16 +23,38 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anemo.functions.vectors import nearest_center, squared_distance
+from anemo.functions.vectors import (
+    MAX_UNROLLED_TERMS,
+    flatten_centers,
+    nearest_center,
+    nearest_flat,
+    squared_distance,
+)
 from anemo.session import broadcast_if_small, materialize
 
 _CENTER_TYPE = T.ArrayType(T.DoubleType())
 
 
+_PACKED_SCHEMA = T.StructType(
+    [
+        T.StructField("_m", T.IntegerType()),
+        T.StructField(
+            "_centers",
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("cluster_id", T.IntegerType()), T.StructField("center", _CENTER_TYPE)]
+                )
+            ),
+        ),
+    ]
+)
+
+
 def _center_schema(keys_schema: Sequence[T.StructField]) -> T.StructType:
     return T.StructType(
         [*keys_schema, T.StructField("cluster_id", T.IntegerType()), T.StructField("center", _CENTER_TYPE)]
@@ -61,6 +83,13 @@ class ClusterModel:
     history: DataFrame | None = None
     iterations_run: int = 0
     _local: list[tuple[int, list[float]]] | None = field(default=None, repr=False)
+    vector_keys: tuple[str, ...] | None = None
+    n_models: int | None = None
+
+    @property
+    def join_keys(self) -> tuple[str, ...]:
+        """Columns shared by vectors and centers; several models may share one set of vectors."""
+        return self.keys if self.vector_keys is None else self.vector_keys
 
     def _packed(self) -> DataFrame:
         return self.centers.groupBy(*self.keys).agg(
@@ -89,16 +118,24 @@ class ClusterModel:
             )
             best = nearest_center(f, packed, self.dim, len(local))
             return vectors.select(*cols, best["cluster_id"].alias("cluster_id"), best["sq_dist"].alias("sq_dist"))
+        packed = self._packed()
+        wide = self.max_k * self.dim > MAX_UNROLLED_TERMS
+        if not wide:
+            packed = packed.select(*self.keys, *flatten_centers(F.col("_centers"), self.dim, self.max_k))
         packed = broadcast_if_small(
-            self._packed(), row_bytes=self.max_k * (8 * self.dim + 32) + 64
+            packed, row_bytes=self.max_k * (8 * self.dim + 32) + 64, rows=self.n_models
         )
-        joined = vectors.join(packed, list(self.keys), "inner")
-        best = nearest_center(f, F.col("_centers"), self.dim, self.max_k)
+        joined = vectors.join(packed, list(self.join_keys), "inner")
+        cols = cols + [k for k in self.keys if k not in cols]
+        if wide:
+            best = nearest_center(f, F.col("_centers"), self.dim, self.max_k)
+        else:
+            best = nearest_flat(f, self.dim, self.max_k)
         return joined.select(*cols, best["cluster_id"].alias("cluster_id"), best["sq_dist"].alias("sq_dist"))
 
     def clusters(self, vectors: DataFrame, features: str = "features") -> DataFrame:
         """One row per non-empty cluster: keys, cluster_id, center, size, cost."""
-        assigned = self.nearest(vectors.select(*self.keys, features), features)
+        assigned = self.nearest(vectors.select(*self.join_keys, features), features)
         sizes = assigned.groupBy(*self.keys, "cluster_id").agg(
             F.count(F.lit(1)).alias("size"), F.sum("sq_dist").alias("cost")
         )
@@ -108,12 +145,29 @@ class ClusterModel:
 
     def cost(self, vectors: DataFrame, features: str = "features") -> DataFrame:
         """Total squared distance to the nearest center, per model."""
-        assigned = self.nearest(vectors.select(*self.keys, features), features)
+        assigned = self.nearest(vectors.select(*self.join_keys, features), features)
         if self.keys:
             return assigned.groupBy(*self.keys).agg(F.sum("sq_dist").alias("cost"))
         return assigned.groupBy(F.lit(0).alias("_m")).agg(F.sum("sq_dist").alias("cost")).drop("_m")
 
 
+# Largest centers table (rows) that is carried between rounds through the
+# driver; larger ones go through the checkpoint folder.
+MAX_DRIVER_CENTER_ROWS = 200_000
+
+
+def _keep(df: DataFrame, rows_bound: int) -> DataFrame:
+    """Compute a small per-round table once and cut its lineage.
+
+    Up to MAX_DRIVER_CENTER_ROWS rows (model parameters, not data) are
+    collected and rebuilt as a local table; larger tables are checkpointed.
+    Either way the next round's plan does not grow with the round count.
+    """
+    if rows_bound <= MAX_DRIVER_CENTER_ROWS:
+        return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    return materialize(df)
+
+
 def _update(
     model: ClusterModel,
     vectors: DataFrame,
@@ -121,11 +175,16 @@ def _update(
     iteration: int,
     tolerance: float | None,
     max_iter_col: str | None,
-) -> tuple[DataFrame, DataFrame]:
-    """One assign-and-average round. Returns (new centers, history row per model)."""
+    trace: bool,
+) -> DataFrame:
+    """One assign-and-average round; returns the new centers table.
+
+    With `trace` or a `tolerance`, each row also carries its model's total
+    cost before the update (`_model_cost`) and largest center move (`_model_moved`).
+    """
     keys = list(model.keys)
     f = F.col(features)
-    assigned = model.nearest(vectors.select(*keys, features), features)
+    assigned = model.nearest(vectors.select(*model.join_keys, features), features)
     sums = assigned.groupBy(*keys, "cluster_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("sq_dist").alias("_cost"),
@@ -133,46 +192,40 @@ def _update(
     )
     old = model.centers
     joined = old.join(sums, [*keys, "cluster_id"], "left")
-    frozen = F.lit(False)
-    if "_done" in old.columns:
-        frozen = frozen | F.col("_done")
+    frozen = F.col("_done")
     if max_iter_col:
         frozen = frozen | (F.lit(iteration) >= F.col(max_iter_col))
     mean = F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(model.dim)])
     new_center = F.when(frozen | F.col("_n").isNull(), F.col("center")).otherwise(mean)
-    extra = [c for c in old.columns if c not in (*keys, "cluster_id", "center", "_done")]
+    extra = [c for c in old.columns if c not in (*keys, "cluster_id", "center", "_done", "_model_cost", "_model_moved", "_frozen")]
     stepped = joined.select(
         *keys,
         "cluster_id",
-        new_center.alias("_new"),
+        new_center.alias("center"),
         F.col("center").alias("_old"),
         F.coalesce(F.col("_cost"), F.lit(0.0)).alias("_cost"),
         frozen.alias("_frozen"),
         *extra,
-    ).withColumn("_moved", F.sqrt(squared_distance(F.col("_new"), F.col("_old"), model.dim)))
-    by_model = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    )
+    if not (trace or tolerance is not None):
+        return _keep(
+            stepped.select(*keys, "cluster_id", "center", F.col("_frozen").alias("_done"), *extra),
+            (model.n_models or 0) * model.max_k,
+        )
+    stepped = stepped.withColumn("_moved", F.sqrt(squared_distance(F.col("center"), F.col("_old"), model.dim)))
+    by_model = Window.partitionBy(*keys)
     stepped = stepped.withColumn("_model_cost", F.sum("_cost").over(by_model)).withColumn(
         "_model_moved", F.max("_moved").over(by_model)
     )
     done = F.col("_frozen")
     if tolerance is not None:
         done = done | (F.col("_model_moved") <= F.lit(tolerance))
-    new = materialize(
+    return _keep(
         stepped.select(
-            *keys,
-            "cluster_id",
-            F.col("_new").alias("center"),
-            done.alias("_done"),
-            "_model_cost",
-            "_model_moved",
-            "_frozen",
-            *extra,
-        )
+            *keys, "cluster_id", "center", done.alias("_done"), "_model_cost", "_model_moved", "_frozen", *extra
+        ),
+        (model.n_models or 0) * model.max_k,
     )
-    hist = new.where(~F.col("_frozen")).groupBy(*keys).agg(
-        F.first("_model_cost").alias("cost_before"), F.first("_model_moved").alias("moved")
-    )
-    return new.drop("_model_cost", "_model_moved", "_frozen"), hist
 
 
 def lloyd(
@@ -187,6 +240,7 @@ def lloyd(
     max_iter_col: str | None = None,
     features: str = "features",
     trace: bool = False,
+    vector_keys: Sequence[str] | None = None,
 ) -> ClusterModel:
     """Run assign-and-average rounds from `init_centers`.
 
@@ -195,7 +249,10 @@ def lloyd(
     `tolerance` exactly `iterations` rounds run; with one, a model stops once
     no center moved more than the tolerance. `max_iter_col` caps rounds per
     model. `vectors` should be persisted by the caller; it is read once per round.
+    `vector_keys` (a subset of `keys`) joins vectors to models when several
+    models share the same vectors, such as one model per k for each station.
     """
+    vk = tuple(vector_keys) if vector_keys is not None else None
     keys = tuple(keys)
     spark = vectors.sparkSession
     init = init_centers.select(*keys, "cluster_id", F.col("center").cast(_CENTER_TYPE), *([max_iter_col] if max_iter_col else []))
@@ -204,19 +261,37 @@ def lloyd(
     if not keys:
         return _lloyd_local(vectors, init, dim=dim, iterations=iterations, tolerance=tolerance, features=features, trace=trace)
     centers = materialize(init.withColumn("_done", F.lit(False)))
-    model = ClusterModel(centers, keys, dim, max_k)
+    n_models = centers.select(*keys).distinct().count()
+    if n_models * max_k <= MAX_DRIVER_CENTER_ROWS:
+        return _lloyd_small(
+            vectors,
+            centers,
+            keys=keys,
+            vector_keys=vk,
+            dim=dim,
+            max_k=max_k,
+            iterations=iterations,
+            tolerance=tolerance,
+            max_iter_col=max_iter_col,
+            features=features,
+            trace=trace,
+            n_models=n_models,
+        )
+    model = ClusterModel(centers, keys, dim, max_k, vector_keys=vk, n_models=n_models)
     hist_parts: list[DataFrame] = []
     ran = 0
     for it in range(iterations):
-        if not keys:
-            model._local = None
-        new, hist = _update(model, vectors, features, it, tolerance, max_iter_col)
+        new = _update(model, vectors, features, it, tolerance, max_iter_col, trace)
         if trace:
+            hist = new.where(~F.col("_frozen")).groupBy(*keys).agg(
+                F.first("_model_cost").alias("cost_before"), F.first("_model_moved").alias("moved")
+            )
             hist_parts.append(materialize(hist.withColumn("iteration", F.lit(it))))
-        model = ClusterModel(new, keys, dim, max_k)
+        model = ClusterModel(new, keys, dim, max_k, vector_keys=vk, n_models=n_models)
         ran = it + 1
         if (tolerance is not None or max_iter_col) and new.where(~F.col("_done")).limit(1).count() == 0:
             break
+    model.centers = model.centers.select(*keys, "cluster_id", "center")
     history = None
     if trace:
         final_cost = model.cost(vectors, features).withColumn("iteration", F.lit(ran))
@@ -234,10 +309,169 @@ def lloyd(
         history = cost_all.join(move_all, [*keys, "iteration"], "inner").select(
             *keys, F.col("iteration").cast("int").alias("iteration"), "cost", "moved"
         )
-    final = ClusterModel(model.centers.select(*keys, "cluster_id", "center"), keys, dim, max_k, history, ran)
+    final = ClusterModel(
+        model.centers, keys, dim, max_k, history, ran, vector_keys=vk, n_models=n_models
+    )
     return final
 
 
+# Most aggregate expressions computed in one pass without a shuffle.
+MAX_CONDITIONAL_AGGREGATES = 512
+
+
+def _cluster_sums(assigned: DataFrame, ids: Sequence[int], dim: int, f: Column) -> dict:
+    """Per cluster id: count `_n`, summed `_cost` and feature sums `_s{i}` (non-empty clusters only).
+
+    For few clusters this is one global aggregate of conditional sums, which
+    needs no shuffle by cluster; otherwise a group-by on the cluster id.
+    """
+    if len(ids) * (dim + 2) > MAX_CONDITIONAL_AGGREGATES:
+        rows = assigned.groupBy("cluster_id").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("sq_dist").alias("_cost"),
+            *[F.sum(F.get(f, i)).alias(f"_s{i}") for i in range(dim)],
+        ).collect()
+        return {r["cluster_id"]: r.asDict() for r in rows}
+    cid = F.col("cluster_id")
+    aggs = []
+    for j in ids:
+        hit = cid == F.lit(j)
+        aggs.append(F.count(F.when(hit, F.lit(1))).alias(f"n_{j}"))
+        aggs.append(F.sum(F.when(hit, F.col("sq_dist"))).alias(f"c_{j}"))
+        aggs.extend(F.sum(F.when(hit, F.get(f, i))).alias(f"s_{j}_{i}") for i in range(dim))
+    row = assigned.agg(*aggs).first()
+    out = {}
+    for j in ids:
+        if row[f"n_{j}"]:
+            d = {"_n": row[f"n_{j}"], "_cost": row[f"c_{j}"]}
+            d.update({f"_s{i}": row[f"s_{j}_{i}"] for i in range(dim)})
+            out[j] = d
+    return out
+
+
+def _packed_table(spark, models: dict, keys: tuple, key_fields: list, dim: int, max_k: int) -> DataFrame:
+    """One row per model with its centers, flattened to plain columns when narrow."""
+    wide = max_k * dim > MAX_UNROLLED_TERMS
+    fields = list(key_fields)
+    if wide:
+        fields.append(T.StructField("_centers", T.ArrayType(T.StructType([
+            T.StructField("cluster_id", T.IntegerType()), T.StructField("center", _CENTER_TYPE)]))))
+    else:
+        for j in range(max_k):
+            fields.append(T.StructField(f"_cid{j}", T.IntegerType()))
+            fields.extend(T.StructField(f"_c{j}_{i}", T.DoubleType()) for i in range(dim))
+    rows = []
+    for key, cs in models.items():
+        ordered = sorted(cs.items())
+        if wide:
+            rows.append((*key, [(j, c) for j, c in ordered]))
+        else:
+            flat = []
+            for idx in range(max_k):
+                if idx < len(ordered):
+                    j, c = ordered[idx]
+                    flat.append(j)
+                    flat.extend(c)
+                else:
+                    flat.append(None)
+                    flat.extend([None] * dim)
+            rows.append((*key, *flat))
+    return spark.createDataFrame(rows, T.StructType(fields))
+
+
+def _lloyd_small(
+    vectors: DataFrame,
+    centers: DataFrame,
+    *,
+    keys: tuple[str, ...],
+    vector_keys: tuple[str, ...] | None,
+    dim: int,
+    max_k: int,
+    iterations: int,
+    tolerance: float | None,
+    max_iter_col: str | None,
+    features: str,
+    trace: bool,
+    n_models: int,
+) -> ClusterModel:
+    """Many models whose centers fit on the driver: one aggregation job per round.
+
+    The centers of all models travel to the tasks as one broadcast table;
+    per (model, cluster) sums come back and the driver moves the centers.
+    """
+    spark = vectors.sparkSession
+    key_fields = [centers.schema[k] for k in keys]
+    models: dict[tuple, dict[int, list[float]]] = {}
+    caps: dict[tuple, int] = {}
+    for r in centers.collect():
+        key = tuple(r[k] for k in keys)
+        models.setdefault(key, {})[r["cluster_id"]] = [float(v) for v in r["center"]]
+        if max_iter_col:
+            caps[key] = r[max_iter_col]
+    done: set[tuple] = set()
+    history: list[tuple] = []
+    join_keys = vector_keys if vector_keys is not None else keys
+    f = F.col(features)
+    ran = 0
+    wide = max_k * dim > MAX_UNROLLED_TERMS
+    for it in range(iterations):
+        active = {
+            k: v for k, v in models.items() if k not in done and (not max_iter_col or it < (caps.get(k) or 0))
+        }
+        if not active:
+            break
+        packed = F.broadcast(_packed_table(spark, active, keys, key_fields, dim, max_k))
+        joined = vectors.select(*join_keys, features).join(packed, list(join_keys), "inner")
+        best = nearest_center(f, F.col("_centers"), dim, max_k) if wide else nearest_flat(f, dim, max_k)
+        assigned = joined.select(*keys, f, best["cluster_id"].alias("cluster_id"), best["sq_dist"].alias("sq_dist"))
+        sums = assigned.groupBy(*keys, "cluster_id").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("sq_dist").alias("_cost"),
+            *[F.sum(F.get(f, i)).alias(f"_s{i}") for i in range(dim)],
+        ).collect()
+        by_model: dict[tuple, dict[int, object]] = {}
+        for r in sums:
+            by_model.setdefault(tuple(r[k] for k in keys), {})[r["cluster_id"]] = r
+        for key, cs in active.items():
+            got = by_model.get(key, {})
+            moved = 0.0
+            cost = 0.0
+            for j, c in list(cs.items()):
+                r = got.get(j)
+                if r is None:
+                    continue
+                cost += r["_cost"]
+                nc = [r[f"_s{i}"] / r["_n"] for i in range(dim)]
+                moved = max(moved, math.sqrt(sum((a - b) * (a - b) for a, b in zip(nc, c))))
+                cs[j] = nc
+            history.append((key, it, cost, moved))
+            if tolerance is not None and moved <= tolerance:
+                done.add(key)
+        ran = it + 1
+    rows = [(*key, j, c) for key, cs in models.items() for j, c in sorted(cs.items())]
+    schema = T.StructType([*key_fields, T.StructField("cluster_id", T.IntegerType()), T.StructField("center", _CENTER_TYPE)])
+    final_centers = spark.createDataFrame(rows, schema)
+    model = ClusterModel(final_centers, keys, dim, max_k, None, ran, vector_keys=vector_keys, n_models=n_models)
+    if trace:
+        last = {tuple(r[k] for k in keys): r["cost"] for r in model.cost(vectors, features).collect()}
+        per_model: dict[tuple, list] = {}
+        for key, it, cost, moved in history:
+            per_model.setdefault(key, []).append((it, cost, moved))
+        out = []
+        for key, hs in per_model.items():
+            hs.sort()
+            n = len(hs)
+            for i in range(n + 1):
+                cost_i = hs[i][1] if i < n else last.get(key, 0.0)
+                moved_i = 0.0 if i == 0 else hs[i - 1][2]
+                out.append((*key, i, float(cost_i), float(moved_i)))
+        hschema = T.StructType(
+            [*key_fields, T.StructField("iteration", T.IntegerType()), T.StructField("cost", T.DoubleType()), T.StructField("moved", T.DoubleType())]
+        )
+        model.history = spark.createDataFrame(out, hschema)
+    return model
+
+
 def _lloyd_local(
     vectors: DataFrame,
     init: DataFrame,
@@ -257,12 +491,8 @@ def _lloyd_local(
     for it in range(iterations):
         model = ClusterModel(centers_frame(spark, []), (), dim, len(centers), _local=centers)
         assigned = model.nearest(vectors.select(features), features)
-        rows = assigned.groupBy("cluster_id").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum("sq_dist").alias("_cost"),
-            *[F.sum(F.get(f, i)).alias(f"_s{i}") for i in range(dim)],
-        ).collect()
-        by_id = {r["cluster_id"]: r for r in rows}
+        by_id = _cluster_sums(assigned, [j for j, _ in centers], dim, f)
+        rows = list(by_id.values())
         cost = sum(r["_cost"] for r in rows)
         new = []
         moved = 0.0

@@ -10,8 +10,10 @@ numbers that run from 1 over the whole group:
     row_number = rows of the group in earlier partitions
                + position in this partition - first position of the group here + 1
 
-The count table has at most (partitions + groups) rows. It is broadcast only
-when that bound is small enough; otherwise the join is left to the planner.
+The sorted rows with their positions are written once to the checkpoint
+folder, so that both uses of the positions read the same copy. The count table
+has at most (partitions + groups) rows. It is broadcast only when that bound is
+small enough; otherwise the join is left to the planner.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from anemo.session import materialize
+
 # Largest count table, in rows, that is broadcast to every task.
 MAX_BROADCAST_GROUP_ROWS = 200_000
 
@@ -69,7 +73,12 @@ def number_rows(
         .sortWithinPartitions(*sort_key)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
+        .drop(_SEQ)
     )
+    # Positions depend on evaluation order, so they are fixed once in the
+    # checkpoint folder; the counts and the numbering both read that copy and
+    # no later rewrite of the consuming plan can make them disagree.
+    ranged = materialize(ranged)
 
     counts = ranged.groupBy(_PART, *keys).agg(
         F.min(_POS).alias(_FIRST), F.count(F.lit(1)).alias(_CNT)

@@ -243,20 +243,20 @@ def kmeans_sweep_fixed_start_job(
     ks: Sequence[int] = tuple(range(1, 9)),
     iterations: int = DEFAULT_ITERATIONS,
 ) -> DataFrame:
-    """k, clusters, cost of the fixed-start model for each k with at least k vectors."""
+    """k, clusters, cost of the fixed-start model for each k with at least k vectors.
+
+    All k values train together in the same rounds over one copy of the vectors.
+    """
+    from anemo.plans.every_station import fixed_start_by_group
+
     sv = station_vectors(readings(spark, data_dir), station)
-    cached = sv.vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    try:
-        for k in ks:
-            model = fixed_start_model(cached, k, iterations)
-            if model is None:
-                continue
-            got = model.clusters(cached).agg(F.count(F.lit(1)), F.sum("cost")).first()
-            rows.append((int(k), int(got[0]), float(got[1])))
-    finally:
-        cached.unpersist()
-    return spark.createDataFrame(rows, "k int, clusters int, cost double")
+    vectors = sv.vectors.select(F.lit(station).alias("station_id"), "obs_id", "obs_ts", "features")
+    model = fixed_start_by_group(vectors, ["station_id"], ks, iterations)
+    if model is None:
+        return _empty(spark, "k int, clusters int, cost double")
+    return model.clusters(vectors).groupBy("k").agg(
+        F.count(F.lit(1)).cast("int").alias("clusters"), F.sum("cost").alias("cost")
+    )
 
 
 def cluster_centers_original_units_job(

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ def build_session(app_name: str = "anemo", master: str | None = None, **conf: st
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     settings.update(conf)
     for key, value in settings.items():
@@ -75,7 +77,13 @@ def materialize(df: DataFrame) -> DataFrame:
     The reliable checkpoint survives the loss of executors, unlike a cache.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing a checkpoint runs a second job over the plan,
+    # which then reads the cached blocks instead of recomputing them.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, row_bytes: int, rows: int | None = None) -> DataFrame:
@@ -89,3 +97,19 @@ def broadcast_if_small(df: DataFrame, row_bytes: int, rows: int | None = None) -
     if n * max(row_bytes, 1) <= MAX_BROADCAST_BYTES:
         return F.broadcast(df)
     return df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def data_key(data_dir: str) -> str:
+    """A short stable name for an input folder, to keep outputs of different inputs apart."""
+    import hashlib
+
+    clean = data_dir.rstrip("/")
+    return f"{os.path.basename(clean)}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
