@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Above this many unrolled distance terms (centers x dimensions) the nearest
 # center is found with array functions instead.
-MAX_UNROLLED_TERMS = 1024
+MAX_UNROLLED_TERMS = 256
 
 
 def assemble(names: Sequence[str]) -> Column:
