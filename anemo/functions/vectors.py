@@ -91,17 +91,49 @@ def flat_center_columns(dim: int, max_k: int) -> list[str]:
     return [n for j in range(max_k) for n in [f"_cid{j}", *[f"_c{j}_{i}" for i in range(dim)]]]
 
 
-def nearest_flat(features: Column, dim: int, max_k: int) -> Column:
-    """Nearest center among flattened center columns, as struct(sq_dist, cluster_id)."""
+def sql_double(v: float) -> str:
+    """A double literal in Spark SQL text."""
+    r = repr(float(v))
+    if r in ("nan", "inf", "-inf"):
+        return f"CAST('{r.replace('inf', 'Infinity').replace('nan', 'NaN')}' AS DOUBLE)"
+    return f"{r}D"
+
+
+def _distance_sql(features: str, center: list[str], dim: int) -> str:
+    terms = []
+    for i in range(dim):
+        d = f"({features}[{i}] - {center[i]})"
+        terms.append(f"{d} * {d}")
+    return " + ".join(terms) if terms else "0.0D"
+
+
+def _least_sql(options: list[str]) -> str:
+    return options[0] if len(options) == 1 else "least(" + ", ".join(options) + ")"
+
+
+def nearest_flat(features: Column | str, dim: int, max_k: int) -> Column:
+    """Nearest center among flattened center columns, as struct(sq_dist, cluster_id).
+
+    Written as one SQL expression, parsed in a single call, so that building
+    it costs the same for any number of centers.
+    """
+    name = features if isinstance(features, str) else "features"
     options = []
     for j in range(max_k):
-        total = None
-        for i in range(dim):
-            d = F.get(features, i) - F.col(f"_c{j}_{i}")
-            total = d * d if total is None else total + d * d
-        cid = F.col(f"_cid{j}")
-        options.append(F.when(cid.isNotNull(), F.struct(total.alias("sq_dist"), cid.alias("cluster_id"))))
-    return options[0] if len(options) == 1 else F.least(*options)
+        dist = _distance_sql(f"`{name}`", [f"_c{j}_{i}" for i in range(dim)], dim)
+        options.append(
+            f"CASE WHEN _cid{j} IS NOT NULL THEN named_struct('sq_dist', {dist}, 'cluster_id', _cid{j}) END"
+        )
+    return F.expr(_least_sql(options))
+
+
+def nearest_literal(features: str, centers: list[tuple[int, list[float]]], dim: int) -> Column:
+    """Nearest of fixed centers given as (cluster_id, coordinates), as struct(sq_dist, cluster_id)."""
+    options = []
+    for cid, c in centers:
+        dist = _distance_sql(f"`{features}`", [sql_double(v) for v in c], dim)
+        options.append(f"named_struct('sq_dist', {dist}, 'cluster_id', {int(cid)})")
+    return F.expr(_least_sql(options))
 
 
 def array_mean(sums: Sequence[Column], count: Column) -> Column:

@@ -33,6 +33,7 @@ from anemo.functions.vectors import (
     flatten_centers,
     nearest_center,
     nearest_flat,
+    nearest_literal,
     squared_distance,
 )
 from anemo.session import broadcast_if_small, materialize
@@ -110,14 +111,18 @@ class ClusterModel:
             local = self._local_centers()
             if not local:
                 return vectors.select(*cols, F.lit(None).cast("int").alias("cluster_id"), F.lit(None).cast("double").alias("sq_dist")).limit(0)
-            packed = F.array(
-                *[
-                    F.struct(F.lit(j).alias("cluster_id"), F.array(*[F.lit(v) for v in c]).alias("center"))
-                    for j, c in local
-                ]
-            )
-            best = nearest_center(f, packed, self.dim, len(local))
-            return vectors.select(*cols, best["cluster_id"].alias("cluster_id"), best["sq_dist"].alias("sq_dist"))
+            if len(local) * self.dim <= MAX_UNROLLED_TERMS:
+                best = nearest_literal(features, local, self.dim)
+            else:
+                packed = F.array(
+                    *[
+                        F.struct(F.lit(j).alias("cluster_id"), F.array(*[F.lit(v) for v in c]).alias("center"))
+                        for j, c in local
+                    ]
+                )
+                best = nearest_center(f, packed, self.dim, len(local))
+            picked = vectors.select(*cols, best.alias("_best"))
+            return picked.select(*cols, F.col("_best.cluster_id").alias("cluster_id"), F.col("_best.sq_dist").alias("sq_dist"))
         packed = self._packed()
         wide = self.max_k * self.dim > MAX_UNROLLED_TERMS
         if not wide:
@@ -130,8 +135,9 @@ class ClusterModel:
         if wide:
             best = nearest_center(f, F.col("_centers"), self.dim, self.max_k)
         else:
-            best = nearest_flat(f, self.dim, self.max_k)
-        return joined.select(*cols, best["cluster_id"].alias("cluster_id"), best["sq_dist"].alias("sq_dist"))
+            best = nearest_flat(features, self.dim, self.max_k)
+        picked = joined.select(*cols, best.alias("_best"))
+        return picked.select(*cols, F.col("_best.cluster_id").alias("cluster_id"), F.col("_best.sq_dist").alias("sq_dist"))
 
     def clusters(self, vectors: DataFrame, features: str = "features") -> DataFrame:
         """One row per non-empty cluster: keys, cluster_id, center, size, cost."""
@@ -319,7 +325,7 @@ def lloyd(
 MAX_CONDITIONAL_AGGREGATES = 512
 
 
-def _cluster_sums(assigned: DataFrame, ids: Sequence[int], dim: int, f: Column) -> dict:
+def _cluster_sums(assigned: DataFrame, ids: Sequence[int], dim: int, f: Column, name: str = "features") -> dict:
     """Per cluster id: count `_n`, summed `_cost` and feature sums `_s{i}` (non-empty clusters only).
 
     For few clusters this is one global aggregate of conditional sums, which
@@ -332,14 +338,13 @@ def _cluster_sums(assigned: DataFrame, ids: Sequence[int], dim: int, f: Column)
             *[F.sum(F.get(f, i)).alias(f"_s{i}") for i in range(dim)],
         ).collect()
         return {r["cluster_id"]: r.asDict() for r in rows}
-    cid = F.col("cluster_id")
     aggs = []
     for j in ids:
-        hit = cid == F.lit(j)
-        aggs.append(F.count(F.when(hit, F.lit(1))).alias(f"n_{j}"))
-        aggs.append(F.sum(F.when(hit, F.col("sq_dist"))).alias(f"c_{j}"))
-        aggs.extend(F.sum(F.when(hit, F.get(f, i))).alias(f"s_{j}_{i}") for i in range(dim))
-    row = assigned.agg(*aggs).first()
+        hit = f"cluster_id = {int(j)}"
+        aggs.append(f"count(CASE WHEN {hit} THEN 1 END) AS n_{j}")
+        aggs.append(f"sum(CASE WHEN {hit} THEN sq_dist END) AS c_{j}")
+        aggs.extend(f"sum(CASE WHEN {hit} THEN `{name}`[{i}] END) AS s_{j}_{i}" for i in range(dim))
+    row = assigned.selectExpr(*aggs).first()
     out = {}
     for j in ids:
         if row[f"n_{j}"]:
@@ -422,7 +427,7 @@ def _lloyd_small(
             break
         packed = F.broadcast(_packed_table(spark, active, keys, key_fields, dim, max_k))
         joined = vectors.select(*join_keys, features).join(packed, list(join_keys), "inner")
-        best = nearest_center(f, F.col("_centers"), dim, max_k) if wide else nearest_flat(f, dim, max_k)
+        best = nearest_center(f, F.col("_centers"), dim, max_k) if wide else nearest_flat(features, dim, max_k)
         assigned = joined.select(*keys, f, best["cluster_id"].alias("cluster_id"), best["sq_dist"].alias("sq_dist"))
         sums = assigned.groupBy(*keys, "cluster_id").agg(
             F.count(F.lit(1)).alias("_n"),
@@ -491,7 +496,7 @@ def _lloyd_local(
     for it in range(iterations):
         model = ClusterModel(centers_frame(spark, []), (), dim, len(centers), _local=centers)
         assigned = model.nearest(vectors.select(features), features)
-        by_id = _cluster_sums(assigned, [j for j, _ in centers], dim, f)
+        by_id = _cluster_sums(assigned, [j for j, _ in centers], dim, f, features)
         rows = list(by_id.values())
         cost = sum(r["_cost"] for r in rows)
         new = []
