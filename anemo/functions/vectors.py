@@ -99,10 +99,11 @@ def sql_double(v: float) -> str:
     return f"{r}D"
 
 
-def _distance_sql(features: str, center: list[str], dim: int) -> str:
+def _distance_sql(features: str, center: list[str], dim: int, spread_columns: bool = False) -> str:
     terms = []
     for i in range(dim):
-        d = f"({features}[{i}] - {center[i]})"
+        x = f"_x{i}" if spread_columns else f"{features}[{i}]"
+        d = f"({x} - {center[i]})"
         terms.append(f"{d} * {d}")
     return " + ".join(terms) if terms else "0.0D"
 
@@ -111,27 +112,40 @@ def _least_sql(options: list[str]) -> str:
     return options[0] if len(options) == 1 else "least(" + ", ".join(options) + ")"
 
 
-def nearest_flat(features: Column | str, dim: int, max_k: int) -> Column:
+def coordinate_columns(dim: int) -> list[str]:
+    """Names of the plain double columns a vector is spread into for training rounds."""
+    return [f"_x{i}" for i in range(dim)]
+
+
+def spread(features: str, dim: int) -> list[Column]:
+    """The vector's coordinates as plain double columns `_x{i}`; reading them is cheaper than array access."""
+    return [F.col(features)[i].alias(f"_x{i}") for i in range(dim)]
+
+
+def nearest_flat(features: Column | str, dim: int, max_k: int, *, spread_columns: bool = False) -> Column:
     """Nearest center among flattened center columns, as struct(sq_dist, cluster_id).
 
     Written as one SQL expression, parsed in a single call, so that building
-    it costs the same for any number of centers.
+    it costs the same for any number of centers. With `spread_columns` the
+    vector is read from the `_x{i}` columns instead of the array.
     """
     name = features if isinstance(features, str) else "features"
     options = []
     for j in range(max_k):
-        dist = _distance_sql(f"`{name}`", [f"_c{j}_{i}" for i in range(dim)], dim)
+        dist = _distance_sql(f"`{name}`", [f"_c{j}_{i}" for i in range(dim)], dim, spread_columns)
         options.append(
             f"CASE WHEN _cid{j} IS NOT NULL THEN named_struct('sq_dist', {dist}, 'cluster_id', _cid{j}) END"
         )
     return F.expr(_least_sql(options))
 
 
-def nearest_literal(features: str, centers: list[tuple[int, list[float]]], dim: int) -> Column:
+def nearest_literal(
+    features: str, centers: list[tuple[int, list[float]]], dim: int, *, spread_columns: bool = False
+) -> Column:
     """Nearest of fixed centers given as (cluster_id, coordinates), as struct(sq_dist, cluster_id)."""
     options = []
     for cid, c in centers:
-        dist = _distance_sql(f"`{features}`", [sql_double(v) for v in c], dim)
+        dist = _distance_sql(f"`{features}`", [sql_double(v) for v in c], dim, spread_columns)
         options.append(f"named_struct('sq_dist', {dist}, 'cluster_id', {int(cid)})")
     return F.expr(_least_sql(options))
 

@@ -34,6 +34,8 @@ from anemo.functions.vectors import (
     nearest_center,
     nearest_flat,
     nearest_literal,
+    spread,
+    coordinate_columns,
     squared_distance,
 )
 from anemo.session import broadcast_if_small, materialize
@@ -325,7 +327,9 @@ def lloyd(
 MAX_CONDITIONAL_AGGREGATES = 512
 
 
-def _cluster_sums(assigned: DataFrame, ids: Sequence[int], dim: int, f: Column, name: str = "features") -> dict:
+def _cluster_sums(
+    assigned: DataFrame, ids: Sequence[int], dim: int, f: Column, name: str = "features", *, spread_columns: bool = False
+) -> dict:
     """Per cluster id: count `_n`, summed `_cost` and feature sums `_s{i}` (non-empty clusters only).
 
     For few clusters this is one global aggregate of conditional sums, which
@@ -335,7 +339,7 @@ def _cluster_sums(assigned: DataFrame, ids: Sequence[int], dim: int, f: Column,
         rows = assigned.groupBy("cluster_id").agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum("sq_dist").alias("_cost"),
-            *[F.sum(F.get(f, i)).alias(f"_s{i}") for i in range(dim)],
+            *[F.sum(F.col(f"_x{i}") if spread_columns else F.get(f, i)).alias(f"_s{i}") for i in range(dim)],
         ).collect()
         return {r["cluster_id"]: r.asDict() for r in rows}
     aggs = []
@@ -343,7 +347,10 @@ def _cluster_sums(assigned: DataFrame, ids: Sequence[int], dim: int, f: Column,
         hit = f"cluster_id = {int(j)}"
         aggs.append(f"count(CASE WHEN {hit} THEN 1 END) AS n_{j}")
         aggs.append(f"sum(CASE WHEN {hit} THEN sq_dist END) AS c_{j}")
-        aggs.extend(f"sum(CASE WHEN {hit} THEN `{name}`[{i}] END) AS s_{j}_{i}" for i in range(dim))
+        aggs.extend(
+            f"sum(CASE WHEN {hit} THEN {f'_x{i}' if spread_columns else f'`{name}`[{i}]'} END) AS s_{j}_{i}"
+            for i in range(dim)
+        )
     row = assigned.selectExpr(*aggs).first()
     out = {}
     for j in ids:
@@ -354,6 +361,21 @@ def _cluster_sums(assigned: DataFrame, ids: Sequence[int], dim: int, f: Column,
     return out
 
 
+def _training_copy(vectors: DataFrame, join_keys: Sequence[str], features: str, dim: int) -> DataFrame:
+    """The vectors as read by every round: keys, the array and its coordinates as plain columns.
+
+    Persisted, and spread over at least the default parallelism when the
+    input arrives in fewer partitions (a large input already has more).
+    """
+    spark = vectors.sparkSession
+    copy = vectors.select(*join_keys, features, *spread(features, dim))
+    target = spark.sparkContext.defaultParallelism
+    if copy.rdd.getNumPartitions() < target:
+        copy = copy.repartition(target)
+    copy = copy.persist(StorageLevel.MEMORY_AND_DISK)
+    return copy
+
+
 def _packed_table(spark, models: dict, keys: tuple, key_fields: list, dim: int, max_k: int) -> DataFrame:
     """One row per model with its centers, flattened to plain columns when narrow."""
     wide = max_k * dim > MAX_UNROLLED_TERMS
@@ -419,6 +441,8 @@ def _lloyd_small(
     f = F.col(features)
     ran = 0
     wide = max_k * dim > MAX_UNROLLED_TERMS
+    source = vectors
+    vectors = _training_copy(source, join_keys, features, dim)
     for it in range(iterations):
         active = {
             k: v for k, v in models.items() if k not in done and (not max_iter_col or it < (caps.get(k) or 0))
@@ -426,13 +450,19 @@ def _lloyd_small(
         if not active:
             break
         packed = F.broadcast(_packed_table(spark, active, keys, key_fields, dim, max_k))
-        joined = vectors.select(*join_keys, features).join(packed, list(join_keys), "inner")
-        best = nearest_center(f, F.col("_centers"), dim, max_k) if wide else nearest_flat(features, dim, max_k)
-        assigned = joined.select(*keys, f, best["cluster_id"].alias("cluster_id"), best["sq_dist"].alias("sq_dist"))
+        joined = vectors.join(packed, list(join_keys), "inner")
+        if wide:
+            best = nearest_center(f, F.col("_centers"), dim, max_k)
+        else:
+            best = nearest_flat(features, dim, max_k, spread_columns=True)
+        coords = coordinate_columns(dim)
+        assigned = joined.select(*keys, *coords, best.alias("_b")).select(
+            *keys, *coords, F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.sq_dist").alias("sq_dist")
+        )
         sums = assigned.groupBy(*keys, "cluster_id").agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum("sq_dist").alias("_cost"),
-            *[F.sum(F.get(f, i)).alias(f"_s{i}") for i in range(dim)],
+            *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(coords)],
         ).collect()
         by_model: dict[tuple, dict[int, object]] = {}
         for r in sums:
@@ -453,6 +483,8 @@ def _lloyd_small(
             if tolerance is not None and moved <= tolerance:
                 done.add(key)
         ran = it + 1
+    vectors.unpersist()
+    vectors = source
     rows = [(*key, j, c) for key, cs in models.items() for j, c in sorted(cs.items())]
     schema = T.StructType([*key_fields, T.StructField("cluster_id", T.IntegerType()), T.StructField("center", _CENTER_TYPE)])
     final_centers = spark.createDataFrame(rows, schema)
@@ -493,10 +525,20 @@ def _lloyd_local(
     history: list[tuple[int, float, float]] = []
     ran = 0
     f = F.col(features)
+    copy = _training_copy(vectors, (), features, dim)
+    coords = coordinate_columns(dim)
     for it in range(iterations):
-        model = ClusterModel(centers_frame(spark, []), (), dim, len(centers), _local=centers)
-        assigned = model.nearest(vectors.select(features), features)
-        by_id = _cluster_sums(assigned, [j for j, _ in centers], dim, f, features)
+        ids = [j for j, _ in centers]
+        if len(centers) * dim <= MAX_UNROLLED_TERMS:
+            best = nearest_literal(features, centers, dim, spread_columns=True)
+            assigned = copy.select(*coords, best.alias("_b")).select(
+                *coords, F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.sq_dist").alias("sq_dist")
+            )
+            by_id = _cluster_sums(assigned, ids, dim, f, features, spread_columns=True)
+        else:
+            model = ClusterModel(centers_frame(spark, []), (), dim, len(centers), _local=centers)
+            assigned = model.nearest(copy.select(features), features)
+            by_id = _cluster_sums(assigned, ids, dim, f, features)
         rows = list(by_id.values())
         cost = sum(r["_cost"] for r in rows)
         new = []
@@ -511,6 +553,7 @@ def _lloyd_local(
         ran = it + 1
         if tolerance is not None and moved <= tolerance:
             break
+    copy.unpersist()
     final = ClusterModel(centers_frame(spark, [c for _, c in centers]), (), dim, len(centers), iterations_run=ran)
     final._local = centers
     if trace:
