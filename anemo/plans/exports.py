@@ -29,6 +29,11 @@ def clean_numbered_readings(df: DataFrame) -> DataFrame:
     return to_mph(clean_rows(numbered)).select(*EXPORT_COLUMNS)
 
 
+def clean_numbered_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows `clean_readings_export_job` writes, without writing them."""
+    return clean_numbered_readings(readings(spark, data_dir))
+
+
 def clean_readings_export_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write cleaned, numbered, converted readings partitioned by station; return what was written.
 
