@@ -292,7 +292,8 @@ def kmeans_assign_holdout_job(
     df = readings(spark, data_dir)
     rows = observations.filter_station(df, station).select("obs_id", "obs_ts", *DEFAULT_FEATURES)
     rows = to_mph(clean_rows(rows))
-    limit = F.lit(cutoff).cast(T.TimestampNTZType())
+    # A wall-clock literal, so the cutoff does not depend on the session time zone.
+    limit = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(T.TimestampNTZType())
     train = rows.where(F.col("obs_ts") < limit).select("obs_id", "obs_ts", assemble(DEFAULT_FEATURES).alias("features"))
     score = rows.where(F.col("obs_ts") >= limit).select("obs_id", "obs_ts", assemble(DEFAULT_FEATURES).alias("features"))
     scaler = fit_scaler(train, DEFAULT_FEATURES, allow_empty=True)
