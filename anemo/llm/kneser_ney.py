@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anemo.llm.common import binary_values, cut_lineage
+from anemo.session import broadcast_if_small
 
 CLASSES, BITS, ORDER = 64, 6, 4
 # A document may be as perplexing as this share of the trusted documents in its language, and a quarter more.
@@ -139,7 +140,8 @@ def rate_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QUA
     language without trusted documents takes that over all of them. A null or empty text has no
     perplexity and isn't kept. With no trusted document at all, every other text is kept.
     """
-    ids = trusted.select("doc_id").distinct()
+    ids = cut_lineage(trusted.select("doc_id").distinct())
+    ids = broadcast_if_small(ids, 16)  # else every text is shuffled to find the trusted ones
     model = train_model(documents.join(ids, "doc_id", "left_semi"))
     scored = cut_lineage(perplexities(documents, model))
     known = scored.join(ids, "doc_id", "left_semi")
