@@ -36,6 +36,8 @@ TRAINING_DOCUMENTS = 2400
 FEATURE_BITS = 12
 # Bytes counted at a time; bounds the memory that a very long text takes.
 BYTES_AT_A_TIME = 1 << 20
+# Texts judged together; their features take 4 MB.
+TEXTS_AT_A_TIME = 256
 
 
 def letter_triples(text: bytes) -> np.ndarray:
@@ -109,17 +111,17 @@ class LanguageModel:
     def predict(self, texts: list[bytes]) -> tuple[list[str], list[float]]:
         """Language and score of each text; `und` and 0 for one without letters."""
         langs, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        rows = [i for i, t in enumerate(texts) if self.within and has_letter(t)]
-        if not rows:
-            return langs, scores
-        x = np.stack([letter_triples(texts[i]) for i in rows])
-        family, sure = self.families.decide(x)
-        for k, name in enumerate(self.families.classes):
-            own = np.flatnonzero(family == k)
-            if len(own):
-                best, also = self.within[name].decide(x[own])
-                for i, b, s in zip(own, best, sure[own] * also, strict=True):
-                    langs[rows[i]], scores[rows[i]] = self.within[name].classes[b], float(s)
+        lettered = [i for i, t in enumerate(texts) if self.within and has_letter(t)]
+        for at in range(0, len(lettered), TEXTS_AT_A_TIME):
+            rows = lettered[at : at + TEXTS_AT_A_TIME]
+            x = np.stack([letter_triples(texts[i]) for i in rows])
+            family, sure = self.families.decide(x)
+            for k, name in enumerate(self.families.classes):
+                own = np.flatnonzero(family == k)
+                if len(own):
+                    best, also = self.within[name].decide(x[own])
+                    for i, b, s in zip(own, best, sure[own] * also, strict=True):
+                        langs[rows[i]], scores[rows[i]] = self.within[name].classes[b], float(s)
         return langs, scores
 
 
