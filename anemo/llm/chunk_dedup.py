@@ -29,7 +29,7 @@ def chunk_recipes(documents: DataFrame) -> DataFrame:
     A mark is the chunk's SHA-256 with two facts to verify it by: length and another hash.
     """
     text = lower_ascii(F.coalesce("text", F.lit("")))
-    mark = lambda c: F.struct(
+    mark = lambda c: F.struct(
         F.unhex(F.sha2(c, 256)).alias("digest"), F.length(c).alias("length"), F.xxhash64(c).alias("check")
     )
     return documents.select("doc_id", text.alias("text")).select(
