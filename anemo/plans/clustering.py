@@ -389,7 +389,7 @@ def kmeans_best_of_runs_job(
     station: int = DEFAULT_STATION,
     k: int = 4,
     seed: int = 42,
-    runs: int = 3,
+    runs: int = 1,
 ) -> DataFrame:
     """run, cluster_id, center, size, cost of the lowest-cost run among seeds seed..seed+runs-1."""
     sv = station_vectors(readings(spark, data_dir), station)

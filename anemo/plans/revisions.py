@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anemo.operators.revisions import apply_revisions, dedup_by_key
+from anemo.operators.revisions import add_readings, apply_revisions, dedup_by_key
 from anemo.schema import READINGS_COLUMNS
-from anemo.session import data_key, materialize, output_path, path_exists
+from anemo.session import data_key, output_path, path_exists
 from anemo.sources.tables import read_table, readings
 
 
@@ -22,17 +22,21 @@ def revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_revisions(spark: SparkSession, table_path: str, base: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Merge `revisions` into the table stored at `table_path` by obs_id, and store the result.
+    """Merge new readings and `revisions` into the table stored at `table_path`, by obs_id.
 
-    The stored table is the base when it exists, otherwise `base`. The merged
-    rows are checkpointed before the table is overwritten, so the job never
-    reads and overwrites the same files at once. Returns the stored table.
+    Every run writes a new numbered version below `table_path` and leaves the
+    earlier ones as they are. A version counts once its files are complete, so a
+    run that breaks off loses nothing. Returns the new version.
     """
-    stored = path_exists(spark, table_path)
-    current = spark.read.parquet(table_path) if stored else base
-    merged = materialize(apply_revisions(current, revisions).select(*READINGS_COLUMNS, "revision"))
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    latest, number = None, 0
+    while path_exists(spark, f"{table_path}/{number}"):
+        if path_exists(spark, f"{table_path}/{number}/_SUCCESS"):
+            latest = number
+        number += 1
+    current = base if latest is None else add_readings(spark.read.parquet(f"{table_path}/{latest}"), base)
+    merged = apply_revisions(current, revisions).select(*READINGS_COLUMNS, "revision", "revised_at")
+    merged.write.parquet(f"{table_path}/{number}")
+    return spark.read.parquet(f"{table_path}/{number}").drop("revised_at")
 
 
 def readings_apply_revisions_job(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

@@ -47,3 +47,18 @@ def test_newest_revision_wins_and_unknown_is_inserted(spark, tmp_path):
     first = sorted(map(tuple, upsert_revisions(spark, path, readings, revisions).collect()))
     again = sorted(map(tuple, upsert_revisions(spark, path, readings, revisions).collect()))
     assert first == again and len(first) == 4
+
+
+def test_stored_table_takes_new_readings_and_keeps_the_newest_correction(spark, tmp_path):
+    path = str(tmp_path / "stored")
+    readings = [_reading(1), _reading(2)]
+    first = [_revision(1, 1, 9, 12.0), _revision(3, 1, 0, 13.0)]
+    upsert_revisions(spark, path, spark.createDataFrame(readings, READINGS_SCHEMA), spark.createDataFrame(first, REVISIONS_SCHEMA))
+    (tmp_path / "stored" / "1").mkdir()  # what a run that broke off has left
+    readings += [_reading(3), _reading(4)]
+    late = [_revision(1, 1, 5, 11.0)]  # the same number, but made earlier
+    merged = upsert_revisions(spark, path, spark.createDataFrame(readings, READINGS_SCHEMA), spark.createDataFrame(late, REVISIONS_SCHEMA))
+    rows = {r.obs_id: r for r in merged.collect()}
+    assert sorted(rows) == [1, 2, 3, 4]
+    assert rows[1].air_temp == 12.0 and rows[4].air_temp == 10.0
+    assert rows[3].air_temp == 13.0 and rows[3].ingested_at == T
