@@ -10,6 +10,7 @@ also teach the insults in use, as word stems that occur in toxic documents and h
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anemo.llm.common import binary_values
+from anemo.llm.common import binary_values, cut_lineage
 from anemo.llm.pattern_grammar import compose_all, scope
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "ITYNRw"
@@ -50,9 +51,11 @@ GRAMMAR = compose_all(
 
 # Labelled documents that insults and the probability are learned from.
 TRAINING_DOCUMENTS = 16_000
-STEM_BYTES = (4, 5)
+STEM_BYTES = range(4, 10)
 # Stems that may pass as insults by chance alone, in expectation.
 CHANCE_STEMS = 2.0
+# Word classes remembered between texts, so that a frequent word is looked up once.
+REMEMBERED_WORDS = 1 << 19
 
 # Marks that end a clause become line feeds, other ASCII marks (but the apostrophe) become spaces.
 _CLAUSES = bytes(10 if c in b".!?;\n\r" else 32 if c < 128 and not chr(c).isalnum() and c != 39 else c for c in range(256))
@@ -68,10 +71,16 @@ class ToxicityModel:
     bias: float = -3.0
     slope: float = 4.0
     classes: dict[bytes, str] = field(default_factory=lambda: {w.encode(): c for c, words in WORDS.items() for w in words.split()})
+    remembered: dict[bytes, str] = field(default_factory=dict)
 
     def word_class(self, word: bytes) -> str:
-        known = self.classes.get(word)
-        return known or (INSULT if any(s in self.insult_stems for s in stems(word)) else OTHER)
+        known = self.classes.get(word) or self.remembered.get(word)
+        if known is None:
+            known = INSULT if any(s in self.insult_stems for s in stems(word)) else OTHER
+            if len(self.remembered) >= REMEMBERED_WORDS:
+                self.remembered.clear()
+            self.remembered[word] = known
+        return known
 
     def clause_weight(self, text: bytes) -> float:
         """Sum of the weights of all matches in the clauses of a text."""
@@ -102,26 +111,30 @@ def fit_probability(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, floa
     return float(beta[0]), float(max(0.1, beta[1]))
 
 
+def near_copies(words: set[bytes]) -> int:
+    """A number that near copies mostly share: it depends on two least word hashes alone."""
+    return hash(tuple(min((xxhash.xxh64_intdigest(w, seed) for w in words), default=0) for seed in (1, 2)))
+
+
 def learned_stems(samples: DataFrame) -> frozenset[bytes]:
-    """Stems that mark toxic documents, from `samples` with `text` and `toxic`.
+    """Stems that mark toxic documents, from `samples` with `text`, `toxic` and `near`.
 
-    A stem counts once for all near copies of a document, told by two least word hashes that they share.
-    It is learned if it stands in toxic documents more often than chance explains, given how many
-    stems are tested.
+    A stem counts once for all near copies of a document, which share `near`. It is learned if it stands
+    in toxic documents more often than chance explains, given how many stems are tested.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple[bytes, int, int]] = []
+            counts: dict[int, Counter[bytes]] = {0: Counter(), 1: Counter()}
             for text, toxic in zip(binary_values(batch.column("text")), batch.column("toxic").to_pylist(), strict=True):
                 words = set(text.lower().translate(_CLAUSES).split())
-                near = hash(tuple(min((xxhash.xxh64_intdigest(w, seed) for w in words), default=0) for seed in (1, 2)))
-                rows += [(s, toxic, near) for s in {s for w in words for s in stems(w)} | {b""}]
-            stem, toxic, near = zip(*rows, strict=True) if rows else ([],) * 3
-            yield pa.RecordBatch.from_arrays([pa.array(stem, pa.binary()), pa.array(toxic, pa.int32()), pa.array(near, pa.int64())], ["stem", "toxic", "near"])
+                counts[toxic].update({s for w in words for s in stems(w)} | {b""})
+            for toxic, own in counts.items():
+                columns = [pa.array(own.keys(), pa.binary()), pa.array([n * toxic for n in own.values()], pa.int64()), pa.array(own.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["stem", "toxic", "all"])
 
-    counts = samples.select("text", F.col("toxic").cast("int")).mapInArrow(run, "stem binary, toxic int, near long").distinct()
-    counts = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
+    counts = samples.dropDuplicates(["near", "toxic"]).select("text", "toxic").mapInArrow(run, "stem binary, toxic long, all long")
+    counts = cut_lineage(counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all")).where("all >= 3 or stem = X''"))
     tested = counts.where(F.col("all") >= 3).agg(F.count("*")).first()[0]
     # the empty stem stands for every document
     rows = {bytes(r["stem"]): (r["toxic"], r["all"]) for r in counts.where("stem = X'' or (toxic >= 3 and toxic > 0.8 * all)").collect()}
@@ -147,7 +160,15 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = TRAINI
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     share = min(1.0, sample / max(1, known.count()))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("toxicity sample")), 11) * F.lit(2.0**-53)
-    samples = documents.select("doc_id", "text").join(F.broadcast(known.where(draw < share)), "doc_id").select("text", F.col("toxic").cast("int"))
+    samples = documents.select("doc_id", "text").join(F.broadcast(known.where(draw < share)), "doc_id")
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [near_copies(set(t.lower().translate(_CLAUSES).split())) for t in binary_values(batch.column("text"))]
+            yield batch.append_column("near", pa.array(near, pa.int64()))
+
+    samples = samples.select("text", F.col("toxic").cast("int").cast("boolean").cast("int").alias("toxic"))
+    samples = cut_lineage(samples.mapInArrow(sign, "text string, toxic int, near long"))
     model = ToxicityModel(learned_stems(samples))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +176,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = TRAINI
             weights = [model.clause_weight(t) for t in binary_values(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(weights, pa.float64()), batch.column("toxic")], ["weight", "toxic"])
 
-    rows = samples.mapInArrow(run, "weight double, toxic int").collect()
+    rows = samples.select("text", "toxic").mapInArrow(run, "weight double, toxic int").collect()
     if rows:
         model.bias, model.slope = fit_probability(np.array([r["weight"] for r in rows]), np.array([float(r["toxic"]) for r in rows]))
     return model
