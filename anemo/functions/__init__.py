@@ -3,7 +3,6 @@
 from anemo.functions.missing import all_present, is_missing, missing_columns
 from anemo.functions.units import unit_factor, unit_factor_column
 from anemo.functions.vectors import (
-    array_mean,
     assemble,
     nearest_center,
     squared_distance,
@@ -11,7 +10,6 @@ from anemo.functions.vectors import (
 
 __all__ = [
     "all_present",
-    "array_mean",
     "assemble",
     "is_missing",
     "missing_columns",

@@ -87,10 +87,6 @@ def flatten_centers(centers: Column, dim: int, max_k: int) -> list[Column]:
     return cols
 
 
-def flat_center_columns(dim: int, max_k: int) -> list[str]:
-    return [n for j in range(max_k) for n in [f"_cid{j}", *[f"_c{j}_{i}" for i in range(dim)]]]
-
-
 def sql_double(v: float) -> str:
     """A double literal in Spark SQL text."""
     r = repr(float(v))
@@ -148,8 +144,3 @@ def nearest_literal(
         dist = _distance_sql(f"`{features}`", [sql_double(v) for v in c], dim, spread_columns)
         options.append(f"named_struct('sq_dist', {dist}, 'cluster_id', {int(cid)})")
     return F.expr(_least_sql(options))
-
-
-def array_mean(sums: Sequence[Column], count: Column) -> Column:
-    """Array of sums[i] / count."""
-    return F.array(*[s / count for s in sums])

@@ -20,7 +20,8 @@ are inlined as literals and no join is needed.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -581,6 +582,26 @@ def first_k_centers(ordered_vectors: DataFrame, k: int, order_by: Sequence[Colum
     return centers_frame(ordered_vectors.sparkSession, [list(r[features]) for r in top])
 
 
+# Vectors in one partition of a training copy.
+VECTORS_PER_PARTITION = 500_000
+
+
+@contextmanager
+def training_copy(vectors: DataFrame, features: str = "features") -> Iterator[DataFrame]:
+    """A cached copy of the feature column whose layout depends on the vectors alone.
+
+    Spark ML draws start points partition by partition, so a seed names the same clusters only if
+    the partitions are the same however many files or cores there are.
+    """
+    rows = vectors.select(features)
+    parts = max(1, -(-rows.count() // VECTORS_PER_PARTITION))
+    copy = rows.repartition(parts, features).sortWithinPartitions(features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield copy
+    finally:
+        copy.unpersist()
+
+
 def seeded_kmeans(
     vectors: DataFrame,
     k: int,
@@ -596,7 +617,8 @@ def seeded_kmeans(
     """Train one seeded model with Spark ML's k-means (parallel k-means++ or random start).
 
     k = 1 has a fixed answer, the mean vector. Fewer distinct vectors than k
-    give fewer centers. Returned centers are numbered 0.. in model order.
+    give fewer centers, and no vectors give none. On a `training_copy`, the same
+    vectors and seed give the same centers. Returned centers are numbered 0.. in model order.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -610,6 +632,8 @@ def seeded_kmeans(
         row = vectors.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.get(F.col(features), i)) for i in range(dim)]).first()
         centers = [] if row[0] == 0 else [[float(v) for v in row[1:]]]
         return ClusterModel(centers_frame(spark, centers), (), dim, 1)
+    if vectors.isEmpty():
+        return ClusterModel(centers_frame(spark, []), (), dim, 0)
     data = vectors.select(array_to_vector(F.col(features)).alias("_v"))
     km = KMeans(
         k=k,
@@ -623,13 +647,3 @@ def seeded_kmeans(
     fitted = km.fit(data)
     centers = [[float(v) for v in c] for c in fitted.clusterCenters()]
     return ClusterModel(centers_frame(spark, centers), (), dim, len(centers))
-
-
-def mean_vector(vectors: DataFrame, dim: int, features: str = "features") -> list[float] | None:
-    """The mean of all vectors, or None without rows."""
-    row = vectors.agg(F.count(F.lit(1)), *[F.avg(F.get(F.col(features), i)) for i in range(dim)]).first()
-    return None if row[0] == 0 else [float(v) for v in row[1:]]
-
-
-def isfinite(x: float) -> bool:
-    return not (math.isnan(x) or math.isinf(x))

@@ -7,7 +7,7 @@ and sample standard deviations. Two ways to cluster them:
 * fixed start: centers begin at the vectors of the k earliest kept rows
   (by time, null times last, then obs_id) and move through a set number of
   assign-and-average rounds, so centers, sizes and cost are fully determined;
-* seeded: Spark ML's k-means from a seeded parallel k-means++ (k-means||) or
+* seeded: Spark ML's k-means on a copy laid out by the vectors' values, from a seeded parallel k-means++ (k-means||) or
   random start, at most 10 iterations, tolerance 1e-4.
 
 Training reads a persisted copy of the vectors; the returned plans recompute
@@ -33,6 +33,7 @@ from anemo.operators.kmeans import (
     first_k_centers,
     lloyd,
     seeded_kmeans,
+    training_copy,
 )
 from anemo.operators.numbering import time_order
 from anemo.plans.station import clean_rows, clean_station_rows, to_mph
@@ -314,10 +315,9 @@ def _seeded(
     init_steps: int = DEFAULT_INIT_STEPS,
     iterations: int = DEFAULT_ITERATIONS,
 ) -> ClusterModel:
-    cached = sv.vectors.select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with training_copy(sv.vectors) as vectors:
         return seeded_kmeans(
-            cached,
+            vectors,
             k,
             seed,
             dim=DIM,
@@ -326,8 +326,6 @@ def _seeded(
             iterations=iterations,
             tolerance=DEFAULT_TOLERANCE,
         )
-    finally:
-        cached.unpersist()
 
 
 def weather_clusters_job(
@@ -371,15 +369,13 @@ def kmeans_sweep_job(
 ) -> DataFrame:
     """k, clusters, cost of a seeded fit for each k on one persisted copy of the vectors."""
     sv = station_vectors(readings(spark, data_dir), station)
-    cached = sv.vectors.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
-    try:
+    with training_copy(sv.vectors) as cached:
         for k in ks:
             model = seeded_kmeans(cached, k, seed, dim=DIM, tolerance=DEFAULT_TOLERANCE)
             got = model.clusters(cached).agg(F.count(F.lit(1)), F.sum("cost")).first()
-            rows.append((int(k), int(got[0]), float(got[1] or 0.0)))
-    finally:
-        cached.unpersist()
+            if got[0]:
+                rows.append((int(k), int(got[0]), float(got[1])))
     return spark.createDataFrame(rows, "k int, clusters int, cost double")
 
 
@@ -393,8 +389,7 @@ def kmeans_best_of_runs_job(
 ) -> DataFrame:
     """run, cluster_id, center, size, cost of the lowest-cost run among seeds seed..seed+runs-1."""
     sv = station_vectors(readings(spark, data_dir), station)
-    cached = sv.vectors.select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with training_copy(sv.vectors) as cached:
         best = None
         for r in range(runs):
             model = seeded_kmeans(cached, k, seed + r, dim=DIM, tolerance=DEFAULT_TOLERANCE)
@@ -402,8 +397,6 @@ def kmeans_best_of_runs_job(
             cost = sum(c["cost"] for c in clusters)
             if best is None or cost < best[0]:
                 best = (cost, r, clusters)
-    finally:
-        cached.unpersist()
     rows = [(best[1], c["cluster_id"], list(c["center"]), c["size"], c["cost"]) for c in best[2]]
     return spark.createDataFrame(rows, "run int, cluster_id int, center array<double>, size bigint, cost double")
 

@@ -55,19 +55,12 @@ def cluster_assignments_export_job(
 ) -> DataFrame:
     """Label the station's vectors with the fixed-start model and store them by station.
 
-    Only the station's partition of the label table is replaced. Returns
-    obs_id, obs_ts, row_number, cluster_id, sq_dist as stored.
+    Only the station's partition of the label table is replaced; without a model
+    it is left empty. Returns obs_id, obs_ts, row_number, cluster_id, sq_dist as stored.
     """
     path = out_path or output_path(spark, "cluster_assignments", data_key(data_dir))
-    labels = _assignments(spark, data_dir, station, k).select(
-        F.lit(station).alias("station_id"), "obs_id", "obs_ts", "row_number", "cluster_id", "sq_dist"
-    )
-    (
-        labels.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("station_id")
-        .parquet(path)
-    )
+    labels = _assignments(spark, data_dir, station, k).select("obs_id", "obs_ts", "row_number", "cluster_id", "sq_dist")
+    labels.write.mode("overwrite").parquet(f"{path}/station_id={station}")
     back = spark.read.schema(
         "obs_id bigint, obs_ts timestamp_ntz, row_number bigint, cluster_id int, sq_dist double, station_id int"
     ).parquet(path)

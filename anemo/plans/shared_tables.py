@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from anemo.functions.missing import all_present
 from anemo.functions.vectors import assemble
 from anemo.operators.features import ScalerModel, fit_scaler
-from anemo.operators.kmeans import first_k_centers, lloyd, seeded_kmeans
+from anemo.operators.kmeans import first_k_centers, lloyd, seeded_kmeans, training_copy
 from anemo.schema import DEFAULT_INIT_STEPS, DEFAULT_ITERATIONS, DEFAULT_TOLERANCE
 from anemo.sources.tables import read_table
 
@@ -59,14 +59,11 @@ def kmeans_embeddings_fixed_start_job(
 def kmeans_embeddings_seeded_job(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
     """cluster_id, label, n_rows: seeded k-means clusters against the stored labels."""
     scaled, _ = scaled_embeddings(spark, data_dir)
-    cached = scaled.select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with training_copy(scaled) as cached:
         model = seeded_kmeans(
             cached, k, seed, dim=EMBEDDING_DIM, init_steps=DEFAULT_INIT_STEPS,
             iterations=DEFAULT_ITERATIONS, tolerance=DEFAULT_TOLERANCE,
         )
-    finally:
-        cached.unpersist()
     assigned = model.nearest(scaled.select("label", "features"))
     return assigned.groupBy("cluster_id", "label").agg(F.count(F.lit(1)).alias("n_rows"))
 

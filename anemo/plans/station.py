@@ -6,6 +6,7 @@ DataFrame plan and runs when the caller acts on it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,8 @@ from anemo.schema import (
 )
 from anemo.sources.tables import readings
 
+log = logging.getLogger(__name__)
+
 
 def clean_rows(df: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
     """Rows with no null or NaN among `features`; other columns do not matter."""
@@ -110,13 +113,14 @@ def drop_null_rows_job(
 ) -> DataFrame:
     """Readings with no null and no NaN in any of their columns, unchanged.
 
-    The kept row count is reported through `observation` (a Spark
-    `Observation` named `kept`), filled in by whatever action runs the plan,
-    without a second pass.
+    The number of kept rows is logged. A caller that gives an `observation` gets it
+    there as `kept_rows` instead, from whatever action runs the plan and without a second pass.
     """
     kept = cleaning.drop_null_rows(readings(spark, data_dir))
-    obs = observation or Observation("kept")
-    return kept.observe(obs, F.count(F.lit(1)).alias("kept_rows"))
+    if observation:
+        return kept.observe(observation, F.count(F.lit(1)).alias("kept_rows"))
+    log.info("kept %d rows without missing values", kept.count())
+    return kept
 
 
 def convert_mps_to_mph_job(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,11 +65,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "anemo-output", *parts])
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the work folder, unique to this call."""
-    return "/".join([work_dir(spark), "anemo-scratch", f"{name}-{uuid.uuid4().hex}"])
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write a (small) intermediate to the checkpoint folder and cut its lineage.
 

@@ -24,11 +24,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from anemo.functions.missing import all_present
 from anemo.functions.vectors import assemble
+from anemo.operators.features import ScalerModel
+from anemo.operators.kmeans import ClusterModel
 from anemo.plans.clustering import fixed_start_model, station_vectors
 from anemo.plans.station import to_mph
 from anemo.schema import DEFAULT_FEATURES, DEFAULT_STATION, READINGS_SCHEMA
-from anemo.session import data_key, output_path
-from anemo.sources.tables import readings
+from anemo.session import data_key, output_path, path_exists
+from anemo.sources.tables import readings, table_path
 
 STREAM_COLUMNS = ("obs_id", "station_id", "obs_ts", *DEFAULT_FEATURES, "ingested_at")
 
@@ -62,11 +64,6 @@ def _complete_sink(path: str, shape: Callable[[DataFrame], DataFrame]) -> Callab
     return write
 
 
-def _source(data_dir: str) -> str:
-    """The readings files of a data folder as a file pattern (new files join the stream)."""
-    return f"{data_dir.rstrip('/')}/readings*.parquet"
-
-
 def _paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
     base = output_path(spark, name, data_key(data_dir))
     return f"{base}/data", f"{base}/checkpoint"
@@ -75,7 +72,7 @@ def _paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
 def stream_clean_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean converted readings appended to a checkpointed Parquet sink; returns the sink's rows."""
     out, checkpoint = _paths(spark, "stream_clean_readings", data_dir)
-    stream = clean_stream(readings_stream(spark, _source(data_dir)))
+    stream = clean_stream(readings_stream(spark, table_path(data_dir, "readings")))
     run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"), out)
     return spark.read.schema(stream.schema).parquet(out)
 
@@ -91,7 +88,7 @@ def station_counts(stream: DataFrame) -> DataFrame:
 def stream_station_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station counts kept in the checkpoint's state and rewritten after each batch."""
     out, checkpoint = _paths(spark, "stream_station_counts", data_dir)
-    counts = station_counts(readings_stream(spark, _source(data_dir)))
+    counts = station_counts(readings_stream(spark, table_path(data_dir, "readings")))
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -132,7 +129,7 @@ def _stats_long(batch: DataFrame) -> DataFrame:
 def stream_station_feature_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """station_id, feature, n, mean, stddev maintained over the stream."""
     out, checkpoint = _paths(spark, "stream_station_feature_stats", data_dir)
-    stats = station_stats(readings_stream(spark, _source(data_dir)))
+    stats = station_stats(readings_stream(spark, table_path(data_dir, "readings")))
     writer = (
         stats.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -142,25 +139,43 @@ def stream_station_feature_stats_job(spark: SparkSession, data_dir: str) -> Data
     return spark.read.parquet(out)
 
 
+def stored_model(spark: SparkSession, data_dir: str, path: str, station: int, k: int) -> tuple[ScalerModel, ClusterModel] | None:
+    """The scaler and fixed-start centers kept at `path`; fitted on the whole table and stored there the first time.
+
+    None if the station has fewer than k vectors; nothing is stored then.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        sv = station_vectors(readings(spark, data_dir), station)
+        fitted = fixed_start_model(sv.vectors, k)
+        if fitted is None:
+            return None
+        stats = [F.lit(value).alias(name) for name, value in sv.scaler.stats.first().asDict().items()]
+        fitted.centers.select("cluster_id", "center", *stats).coalesce(1).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    stats = rows.select("_n", "_mean", "_stddev").limit(1)
+    first = stats.first()
+    scaler = ScalerModel(stats, (), DEFAULT_FEATURES, tuple(first["_mean"]), tuple(first["_stddev"]))
+    return scaler, ClusterModel(rows.select("cluster_id", "center"), (), len(DEFAULT_FEATURES), k)
+
+
 def stream_cluster_assign_job(
     spark: SparkSession, data_dir: str, station: int = DEFAULT_STATION, k: int = 4
 ) -> DataFrame:
     """Label streamed clean readings of a station with a fixed-start model fitted in batch first.
 
-    The model (feature means, standard deviations, final centers) is fitted
-    once on the whole table; the stream then scores rows with those values
-    as constants and appends obs_id, obs_ts, cluster_id, sq_dist to a
-    checkpointed Parquet sink.
+    The model (feature means, standard deviations, final centers) is fitted once on the whole table
+    and stored beside the checkpoint, so a restarted stream labels new rows as it did the first
+    ones. Appends obs_id, obs_ts, cluster_id, sq_dist to a checkpointed Parquet sink.
     """
     out, checkpoint = _paths(spark, f"stream_cluster_assign_{station}_{k}", data_dir)
-    sv = station_vectors(readings(spark, data_dir), station)
-    model = fixed_start_model(sv.vectors, k)
     schema = "obs_id bigint, obs_ts timestamp_ntz, cluster_id int, sq_dist double"
-    if model is None:
+    stored = stored_model(spark, data_dir, f"{checkpoint}-model", station, k)
+    if stored is None:
         return spark.createDataFrame([], schema)
-    stream = readings_stream(spark, _source(data_dir))
+    scaler, model = stored
+    stream = readings_stream(spark, table_path(data_dir, "readings"))
     rows = clean_stream(stream.where(F.col("station_id") == F.lit(station)))
-    vectors = sv.scaler.transform(rows.select("obs_id", "obs_ts", assemble(DEFAULT_FEATURES).alias("features")))
+    vectors = scaler.transform(rows.select("obs_id", "obs_ts", assemble(DEFAULT_FEATURES).alias("features")))
     labelled = model.nearest(vectors).select("obs_id", "obs_ts", "cluster_id", "sq_dist")
     run(labelled.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"), out)
     return spark.read.schema(schema).parquet(out)
