@@ -133,7 +133,8 @@ def learned_stems(samples: DataFrame) -> frozenset[bytes]:
                 columns = [pa.array(own.keys(), pa.binary()), pa.array([n * toxic for n in own.values()], pa.int64()), pa.array(own.values(), pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["stem", "toxic", "all"])
 
-    counts = samples.dropDuplicates(["near", "toxic"]).select("text", "toxic").mapInArrow(run, "stem binary, toxic long, all long")
+    one_each = samples.groupBy("near", "toxic").agg(F.min("text").alias("text"))  # the same one in every run
+    counts = one_each.select("text", "toxic").mapInArrow(run, "stem binary, toxic long, all long")
     counts = cut_lineage(counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all")).where("all >= 3 or stem = X''"))
     tested = counts.where(F.col("all") >= 3).agg(F.count("*")).first()[0]
     # the empty stem stands for every document
