@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from anemo.operators.revisions import add_readings, apply_revisions, dedup_by_key
-from anemo.schema import READINGS_COLUMNS
-from anemo.session import data_key, output_path, path_exists
+from anemo.functions.missing import all_present
+from anemo.operators.revisions import REVISED_COLUMNS, add_readings, apply_revisions, dedup_by_key
+from anemo.plans.station import to_mph
+from anemo.schema import DEFAULT_FEATURES, READINGS_COLUMNS
+from anemo.session import data_key, output_path
 from anemo.sources.tables import read_table, readings
+from anemo.sources.versions import read_latest, write_next
 
 
 def readings_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,19 +30,13 @@ def revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_revisions(spark: SparkSession, table_path: str, base: DataFrame, revisions: DataFrame) -> DataFrame:
     """Merge new readings and `revisions` into the table stored at `table_path`, by obs_id.
 
-    Every run writes a new numbered version below `table_path` and leaves the
-    earlier ones as they are. A version counts once its files are complete, so a
-    run that breaks off loses nothing. Returns the new version.
+    Every run writes a new version of the table, so a run that breaks off loses
+    nothing. Returns the new version.
     """
-    latest, number = None, 0
-    while path_exists(spark, f"{table_path}/{number}"):
-        if path_exists(spark, f"{table_path}/{number}/_SUCCESS"):
-            latest = number
-        number += 1
-    current = base if latest is None else add_readings(spark.read.parquet(f"{table_path}/{latest}"), base)
+    stored = read_latest(spark, table_path)
+    current = base if stored is None else add_readings(stored, base)
     merged = apply_revisions(current, revisions).select(*READINGS_COLUMNS, "revision", "revised_at")
-    merged.write.parquet(f"{table_path}/{number}")
-    return spark.read.parquet(f"{table_path}/{number}").drop("revised_at")
+    return write_next(merged, table_path).drop("revised_at")
 
 
 def readings_apply_revisions_job(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -49,3 +49,41 @@ def readings_apply_revisions_job(spark: SparkSession, data_dir: str, table_path:
     return upsert_revisions(
         spark, path, readings(spark, data_dir), read_table(spark, data_dir, "reading_revisions")
     )
+
+
+HISTORY_COLUMNS = ("obs_id", *REVISED_COLUMNS)
+
+
+def load_clean_history(spark: SparkSession, table_path: str, new: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Load new readings and corrections into the clean table stored at `table_path`; return its rows.
+
+    Clean rows have a station and all seven measures; speeds are in miles per
+    hour. The other rows stay in the stored table too, marked as not `usable`: a
+    correction may come before its reading, or fill in a missing measure later.
+    """
+    arrived = to_mph(new.select(*HISTORY_COLUMNS))
+    stored = read_latest(spark, table_path)
+    current = arrived if stored is None else add_readings(stored.drop("usable"), arrived)
+    merged = apply_revisions(current, to_mph(revisions))
+    usable = F.col("station_id").isNotNull() & all_present(merged, DEFAULT_FEATURES)
+    history = write_next(merged.withColumn("usable", usable), table_path)
+    return history.where("usable").select(*HISTORY_COLUMNS, "revision")
+
+
+def clean_history_refresh_job(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.datetime = dt.datetime(2025, 12, 1),
+    table_path: str | None = None,
+) -> DataFrame:
+    """The clean table after two loads: what had arrived before `cutoff`, then all the rest.
+
+    The rows do not depend on the cutoff, and loading the same data again changes nothing.
+    """
+    path = table_path or output_path(spark, "clean_history", data_key(data_dir))
+    limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    new, revisions = readings(spark, data_dir), read_table(spark, data_dir, "reading_revisions")
+    load_clean_history(spark, path, new.where(F.col("ingested_at") < limit), revisions.where(F.col("revised_at") < limit))
+    return load_clean_history(
+        spark, path, new.where(F.col("ingested_at") >= limit), revisions.where(F.col("revised_at") >= limit)
+    )
