@@ -2,14 +2,16 @@
 
 Dimensions are known when the plan is built, so sums and distances are
 unrolled into plain arithmetic that stays inside whole-stage code generation.
-Very wide center sets switch to higher-order array functions so the generated
-code stays small.
+Very wide center sets switch to array functions, or in training to matrix
+arithmetic on batches, so the generated code stays small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -144,3 +146,45 @@ def nearest_literal(
         dist = _distance_sql(f"`{features}`", [sql_double(v) for v in c], dim, spread_columns)
         options.append(f"named_struct('sq_dist', {dist}, 'cluster_id', {int(cid)})")
     return F.expr(_least_sql(options))
+
+
+# Vectors whose distances to all centers of a model are held at once.
+DISTANCE_ROWS = 1024
+
+
+def nearest_rows(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point the position of its nearest center (the first of equals) and the squared distance."""
+    label = np.zeros(len(points), dtype=int)
+    best = np.zeros(len(points))
+    for start in range(0, len(points), DISTANCE_ROWS):
+        part = points[start : start + DISTANCE_ROWS]
+        total = np.zeros((len(part), len(centers)))
+        for i in range(points.shape[1]):
+            total += (part[:, i, None] - centers[None, :, i]) ** 2
+        chosen = total.argmin(axis=1)
+        label[start : start + len(part)] = chosen
+        best[start : start + len(part)] = total[np.arange(len(part)), chosen]
+    return label, best
+
+
+def nearest_of_many(
+    keys: Sequence[str], features: str, models: dict[tuple, dict[int, list[float]]]
+) -> Column:
+    """Nearest center of the model named by the `keys` columns, as struct(sq_dist, cluster_id).
+
+    For models with hundreds of centers, which travel with the function. Terms
+    are added in index order and ties go to the lowest cluster_id, as elsewhere.
+    """
+    packed = {key: (np.array(sorted(cs)), np.array([cs[j] for j in sorted(cs)], dtype=float)) for key, cs in models.items()}
+
+    @F.pandas_udf("struct<sq_dist: double, cluster_id: int>")
+    def nearest(vectors: pd.Series, *model: pd.Series) -> pd.DataFrame:
+        best = np.full(len(vectors), np.nan)
+        ids = np.zeros(len(vectors), dtype="int32")
+        for key, rows in pd.DataFrame(dict(enumerate(model))).groupby(list(range(len(model)))).indices.items():
+            numbers, centers = packed[key if isinstance(key, tuple) else (key,)]
+            label, best[rows] = nearest_rows(np.stack(vectors.iloc[rows].to_list()), centers)
+            ids[rows] = numbers[label]
+        return pd.DataFrame({"sq_dist": best, "cluster_id": ids})
+
+    return nearest(F.col(features), *[F.col(k) for k in keys])

@@ -12,9 +12,8 @@ table, and every iteration is one job over the vectors:
 * each center moves to the mean of its vectors; a center without vectors
   stays where it is.
 
-Centers are written to the checkpoint folder after every iteration, which cuts
-the lineage and survives executor loss. With no key columns the model's centers
-are inlined as literals and no join is needed.
+Between iterations the driver holds the centers, a bounded number at a time. With
+no key columns the model's centers are inlined as literals and no join is needed.
 """
 
 from __future__ import annotations
@@ -23,9 +22,10 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +37,9 @@ from anemo.functions.vectors import (
     nearest_literal,
     spread,
     coordinate_columns,
-    squared_distance,
+    nearest_of_many,
 )
-from anemo.session import broadcast_if_small, materialize
+from anemo.session import MAX_BROADCAST_BYTES, broadcast_if_small, materialize
 
 _CENTER_TYPE = T.ArrayType(T.DoubleType())
 
@@ -160,81 +160,9 @@ class ClusterModel:
         return assigned.groupBy(F.lit(0).alias("_m")).agg(F.sum("sq_dist").alias("cost")).drop("_m")
 
 
-# Largest centers table (rows) that is carried between rounds through the
-# driver; larger ones go through the checkpoint folder.
-MAX_DRIVER_CENTER_ROWS = 200_000
-
-
-def _keep(df: DataFrame, rows_bound: int) -> DataFrame:
-    """Compute a small per-round table once and cut its lineage.
-
-    Up to MAX_DRIVER_CENTER_ROWS rows (model parameters, not data) are
-    collected and rebuilt as a local table; larger tables are checkpointed.
-    Either way the next round's plan does not grow with the round count.
-    """
-    if rows_bound <= MAX_DRIVER_CENTER_ROWS:
-        return df.sparkSession.createDataFrame(df.collect(), df.schema)
-    return materialize(df)
-
-
-def _update(
-    model: ClusterModel,
-    vectors: DataFrame,
-    features: str,
-    iteration: int,
-    tolerance: float | None,
-    max_iter_col: str | None,
-    trace: bool,
-) -> DataFrame:
-    """One assign-and-average round; returns the new centers table.
-
-    With `trace` or a `tolerance`, each row also carries its model's total
-    cost before the update (`_model_cost`) and largest center move (`_model_moved`).
-    """
-    keys = list(model.keys)
-    f = F.col(features)
-    assigned = model.nearest(vectors.select(*model.join_keys, features), features)
-    sums = assigned.groupBy(*keys, "cluster_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("sq_dist").alias("_cost"),
-        *[F.sum(F.get(f, i)).alias(f"_s{i}") for i in range(model.dim)],
-    )
-    old = model.centers
-    joined = old.join(sums, [*keys, "cluster_id"], "left")
-    frozen = F.col("_done")
-    if max_iter_col:
-        frozen = frozen | (F.lit(iteration) >= F.col(max_iter_col))
-    mean = F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(model.dim)])
-    new_center = F.when(frozen | F.col("_n").isNull(), F.col("center")).otherwise(mean)
-    extra = [c for c in old.columns if c not in (*keys, "cluster_id", "center", "_done", "_model_cost", "_model_moved", "_frozen")]
-    stepped = joined.select(
-        *keys,
-        "cluster_id",
-        new_center.alias("center"),
-        F.col("center").alias("_old"),
-        F.coalesce(F.col("_cost"), F.lit(0.0)).alias("_cost"),
-        frozen.alias("_frozen"),
-        *extra,
-    )
-    if not (trace or tolerance is not None):
-        return _keep(
-            stepped.select(*keys, "cluster_id", "center", F.col("_frozen").alias("_done"), *extra),
-            (model.n_models or 0) * model.max_k,
-        )
-    stepped = stepped.withColumn("_moved", F.sqrt(squared_distance(F.col("center"), F.col("_old"), model.dim)))
-    by_model = Window.partitionBy(*keys)
-    stepped = stepped.withColumn("_model_cost", F.sum("_cost").over(by_model)).withColumn(
-        "_model_moved", F.max("_moved").over(by_model)
-    )
-    done = F.col("_frozen")
-    if tolerance is not None:
-        done = done | (F.col("_model_moved") <= F.lit(tolerance))
-    return _keep(
-        stepped.select(
-            *keys, "cluster_id", "center", done.alias("_done"), "_model_cost", "_model_moved", "_frozen", *extra
-        ),
-        (model.n_models or 0) * model.max_k,
-    )
+# Most centers trained in one set of rounds. The driver holds them, and they go to
+# the tasks as one broadcast table, so their bytes are bounded too.
+MAX_TRAINED_CENTERS = 200_000
 
 
 def lloyd(
@@ -260,6 +188,7 @@ def lloyd(
     model. `vectors` should be persisted by the caller; it is read once per round.
     `vector_keys` (a subset of `keys`) joins vectors to models when several
     models share the same vectors, such as one model per k for each station.
+    Models whose centers are too many to train at once train in groups, one after another.
     """
     vk = tuple(vector_keys) if vector_keys is not None else None
     keys = tuple(keys)
@@ -269,59 +198,43 @@ def lloyd(
         max_k = init.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if not keys:
         return _lloyd_local(vectors, init, dim=dim, iterations=iterations, tolerance=tolerance, features=features, trace=trace)
-    centers = materialize(init.withColumn("_done", F.lit(False)))
+    centers = materialize(init)
     n_models = centers.select(*keys).distinct().count()
-    if n_models * max_k <= MAX_DRIVER_CENTER_ROWS:
-        return _lloyd_small(
-            vectors,
-            centers,
-            keys=keys,
-            vector_keys=vk,
-            dim=dim,
-            max_k=max_k,
-            iterations=iterations,
-            tolerance=tolerance,
-            max_iter_col=max_iter_col,
-            features=features,
-            trace=trace,
-            n_models=n_models,
-        )
-    model = ClusterModel(centers, keys, dim, max_k, vector_keys=vk, n_models=n_models)
-    hist_parts: list[DataFrame] = []
-    ran = 0
-    for it in range(iterations):
-        new = _update(model, vectors, features, it, tolerance, max_iter_col, trace)
-        if trace:
-            hist = new.where(~F.col("_frozen")).groupBy(*keys).agg(
-                F.first("_model_cost").alias("cost_before"), F.first("_model_moved").alias("moved")
+    most = min(MAX_TRAINED_CENTERS, MAX_BROADCAST_BYTES // (8 * dim + 32))
+    groups = max(1, -(-n_models * max_k // most))
+    group = F.pmod(F.xxhash64(*keys), F.lit(groups))
+    copy = _training_copy(vectors, vk or keys, features, dim)
+    trained = []
+    try:
+        for g in range(groups):
+            model = _train_models(
+                copy,
+                centers.where(group == g),
+                keys=keys,
+                vector_keys=vk,
+                dim=dim,
+                max_k=max_k,
+                iterations=iterations,
+                tolerance=tolerance,
+                max_iter_col=max_iter_col,
+                features=features,
+                trace=trace,
             )
-            hist_parts.append(materialize(hist.withColumn("iteration", F.lit(it))))
-        model = ClusterModel(new, keys, dim, max_k, vector_keys=vk, n_models=n_models)
-        ran = it + 1
-        if (tolerance is not None or max_iter_col) and new.where(~F.col("_done")).limit(1).count() == 0:
-            break
-    model.centers = model.centers.select(*keys, "cluster_id", "center")
-    history = None
-    if trace:
-        final_cost = model.cost(vectors, features).withColumn("iteration", F.lit(ran))
-        costs = [h.select(*keys, "iteration", F.col("cost_before").alias("cost")) for h in hist_parts]
-        moves = [
-            h.select(*keys, (F.col("iteration") + 1).alias("iteration"), "moved") for h in hist_parts
-        ]
-        cost_all = final_cost.select(*keys, "iteration", "cost")
-        for c in costs:
-            cost_all = cost_all.unionByName(c)
-        zero = cost_all.where(F.col("iteration") == 0).select(*keys, "iteration", F.lit(0.0).alias("moved"))
-        move_all = zero
-        for m in moves:
-            move_all = move_all.unionByName(m)
-        history = cost_all.join(move_all, [*keys, "iteration"], "inner").select(
-            *keys, F.col("iteration").cast("int").alias("iteration"), "cost", "moved"
-        )
-    final = ClusterModel(
-        model.centers, keys, dim, max_k, history, ran, vector_keys=vk, n_models=n_models
+            if groups > 1:  # do not keep what the driver has sent for earlier groups
+                model.centers = materialize(model.centers)
+            trained.append(model)
+    finally:
+        copy.unpersist()
+    return ClusterModel(
+        reduce(DataFrame.unionByName, [m.centers for m in trained]),
+        keys,
+        dim,
+        max_k,
+        reduce(DataFrame.unionByName, [m.history for m in trained]) if trace else None,
+        max(m.iterations_run for m in trained),
+        vector_keys=vk,
+        n_models=n_models,
     )
-    return final
 
 
 # Most aggregate expressions computed in one pass without a shuffle.
@@ -378,36 +291,19 @@ def _training_copy(vectors: DataFrame, join_keys: Sequence[str], features: str,
 
 
 def _packed_table(spark, models: dict, keys: tuple, key_fields: list, dim: int, max_k: int) -> DataFrame:
-    """One row per model with its centers, flattened to plain columns when narrow."""
-    wide = max_k * dim > MAX_UNROLLED_TERMS
+    """One row per model with its first `max_k` centers as plain columns (with 0, the keys alone)."""
     fields = list(key_fields)
-    if wide:
-        fields.append(T.StructField("_centers", T.ArrayType(T.StructType([
-            T.StructField("cluster_id", T.IntegerType()), T.StructField("center", _CENTER_TYPE)]))))
-    else:
-        for j in range(max_k):
-            fields.append(T.StructField(f"_cid{j}", T.IntegerType()))
-            fields.extend(T.StructField(f"_c{j}_{i}", T.DoubleType()) for i in range(dim))
+    for j in range(max_k):
+        fields.append(T.StructField(f"_cid{j}", T.IntegerType()))
+        fields.extend(T.StructField(f"_c{j}_{i}", T.DoubleType()) for i in range(dim))
     rows = []
     for key, cs in models.items():
-        ordered = sorted(cs.items())
-        if wide:
-            rows.append((*key, [(j, c) for j, c in ordered]))
-        else:
-            flat = []
-            for idx in range(max_k):
-                if idx < len(ordered):
-                    j, c = ordered[idx]
-                    flat.append(j)
-                    flat.extend(c)
-                else:
-                    flat.append(None)
-                    flat.extend([None] * dim)
-            rows.append((*key, *flat))
+        flat = [v for j, c in sorted(cs.items())[:max_k] for v in (j, *c)]
+        rows.append((*key, *flat, *[None] * (max_k * (dim + 1) - len(flat))))
     return spark.createDataFrame(rows, T.StructType(fields))
 
 
-def _lloyd_small(
+def _train_models(
     vectors: DataFrame,
     centers: DataFrame,
     *,
@@ -420,9 +316,8 @@ def _lloyd_small(
     max_iter_col: str | None,
     features: str,
     trace: bool,
-    n_models: int,
 ) -> ClusterModel:
-    """Many models whose centers fit on the driver: one aggregation job per round.
+    """Train one group of models: one aggregation job per round over the `_training_copy`.
 
     The centers of all models travel to the tasks as one broadcast table;
     per (model, cluster) sums come back and the driver moves the centers.
@@ -439,21 +334,18 @@ def _lloyd_small(
     done: set[tuple] = set()
     history: list[tuple] = []
     join_keys = vector_keys if vector_keys is not None else keys
-    f = F.col(features)
     ran = 0
     wide = max_k * dim > MAX_UNROLLED_TERMS
-    source = vectors
-    vectors = _training_copy(source, join_keys, features, dim)
     for it in range(iterations):
         active = {
             k: v for k, v in models.items() if k not in done and (not max_iter_col or it < (caps.get(k) or 0))
         }
         if not active:
             break
-        packed = F.broadcast(_packed_table(spark, active, keys, key_fields, dim, max_k))
+        packed = F.broadcast(_packed_table(spark, active, keys, key_fields, dim, 0 if wide else max_k))
         joined = vectors.join(packed, list(join_keys), "inner")
         if wide:
-            best = nearest_center(f, F.col("_centers"), dim, max_k)
+            best = nearest_of_many(keys, features, active)
         else:
             best = nearest_flat(features, dim, max_k, spread_columns=True)
         coords = coordinate_columns(dim)
@@ -484,12 +376,10 @@ def _lloyd_small(
             if tolerance is not None and moved <= tolerance:
                 done.add(key)
         ran = it + 1
-    vectors.unpersist()
-    vectors = source
     rows = [(*key, j, c) for key, cs in models.items() for j, c in sorted(cs.items())]
     schema = T.StructType([*key_fields, T.StructField("cluster_id", T.IntegerType()), T.StructField("center", _CENTER_TYPE)])
     final_centers = spark.createDataFrame(rows, schema)
-    model = ClusterModel(final_centers, keys, dim, max_k, None, ran, vector_keys=vector_keys, n_models=n_models)
+    model = ClusterModel(final_centers, keys, dim, max_k, None, ran, vector_keys=vector_keys, n_models=len(models))
     if trace:
         last = {tuple(r[k] for k in keys): r["cost"] for r in model.cost(vectors, features).collect()}
         per_model: dict[tuple, list] = {}

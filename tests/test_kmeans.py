@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from anemo.operators import kmeans, kmeans_seeded
 from anemo.operators.kmeans import centers_frame, lloyd, seeded_kmeans
 from anemo.operators.kmeans_seeded import seeded_kmeans_by_group
 from pyspark.sql import types as T
@@ -126,3 +127,46 @@ def test_grouped_seeded_laws(spark, mode):
         return (r.g, r.cluster_id)
 
     assert [tuple(r.center) for r in sorted(clusters, key=key)] == [tuple(r.center) for r in sorted(again, key=key)]
+
+
+def test_models_trained_in_groups_get_the_same_centers(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    vectors = [(m, rng.normal(size=2).tolist()) for m in range(9) for _ in range(30)]
+    df = spark.createDataFrame(vectors, "m int, features array<double>")
+    init = [(m, j, vectors[30 * m + j][1]) for m in range(9) for j in range(3)]
+    start = spark.createDataFrame(init, "m int, cluster_id int, center array<double>")
+
+    def fit():
+        model = kmeans.lloyd(df, start, dim=2, keys=["m"], iterations=4, trace=True)
+        centers = {(r.m, r.cluster_id): r.center for r in model.centers.collect()}
+        return centers, {(r.m, r.iteration): r.cost for r in model.history.collect()}
+
+    centers, costs = fit()
+    monkeypatch.setattr(kmeans, "MAX_TRAINED_CENTERS", 6)
+    grouped, grouped_costs = fit()
+    assert len(centers) == 27 and len(costs) == 45
+    assert centers.keys() == grouped.keys() and costs.keys() == grouped_costs.keys()
+    assert all(np.allclose(centers[k], grouped[k], atol=1e-12) for k in centers)
+    assert all(abs(costs[k] - grouped_costs[k]) < 1e-9 for k in costs)
+
+
+def test_many_centers_give_the_same_model_as_plain_columns(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    rows = [(m, 100 * m + i, rng.normal(size=2).tolist()) for m in range(3) for i in range(60)]
+    df = spark.createDataFrame(rows, "m int, id bigint, features array<double>")
+    params = {
+        (m,): {"k": 2 + m, "seed": 5, "init_mode": "k-means||", "init_steps": 1 + m, "max_iter": 5} for m in range(3)
+    }
+
+    def fit():
+        model = kmeans_seeded.seeded_kmeans_by_group(
+            df, params, keys=["m"], key_fields=[df.schema["m"]], vector_keys=["m"], dim=2, row_id="id"
+        )
+        return {(r.m, r.cluster_id): r.center for r in model.centers.collect()}
+
+    narrow = fit()
+    for module in (kmeans, kmeans_seeded):
+        monkeypatch.setattr(module, "MAX_UNROLLED_TERMS", 0)
+    wide = fit()
+    assert narrow.keys() == wide.keys() and len(narrow) == 9
+    assert all(np.allclose(narrow[k], wide[k], atol=1e-12) for k in narrow)
