@@ -40,14 +40,14 @@ def chunk_recipes(documents: DataFrame) -> DataFrame:
 def verified_chunk_ids(recipes: DataFrame) -> DataFrame:
     """One row per distinct chunk: its digest and identifier.
 
-    The identifier is a number made of the digest's smallest place in the corpus, so distinct chunks
-    never share one. Should two chunks that differ carry the same digest, the job fails instead of
+    The identifier is the digest's smallest place in the corpus, told by `row`, which is unique where a
+    doc_id may repeat or be null. So distinct chunks never share one. Should two chunks that differ carry the same digest, the job fails instead of
     taking them for equal.
     """
-    marks = recipes.select("doc_id", F.posexplode("marks").alias("place", "mark")).select("doc_id", "place", "mark.*")
+    marks = recipes.select("row", F.posexplode("marks").alias("place", "mark")).select("row", "place", "mark.*")
     same = (F.min("length") == F.max("length")) & (F.min("check") == F.max("check"))
     return marks.groupBy("digest").agg(
-        F.when(same, F.min(F.struct("doc_id", "place"))).otherwise(F.raise_error("different chunks with one SHA-256")).alias("chunk_id")
+        F.when(same, F.min(F.struct("row", "place"))).otherwise(F.raise_error("different chunks with one SHA-256")).alias("chunk_id")
     )
 
 
