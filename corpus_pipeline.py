@@ -15,25 +15,45 @@ from anemo.llm import chunk_dedup, language_id, sequence_packing, simhash_coveri
 from anemo.session import work_dir
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is in `kept`, with their columns in the same order."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def _stored_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """`docs` stored with a unique number for each row, as a doc_id may repeat or be null: row, document."""
+    path = f"{work_dir(spark)}/rows-{uuid.uuid4().hex}"
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The text of every stored row, with the row's number as its doc_id."""
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents of the stored rows whose number is in `kept`."""
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language can be told; texts without a letter go."""
-    found = language_id.identify_languages(docs, language_id.train_languages(docs))
-    return _only(docs, found.where(F.col("lang_pred") != language_id.UNDETERMINED))
+    rows = _stored_rows(spark, docs)
+    found = language_id.identify_languages(_texts(rows), language_id.train_languages(docs))
+    return _only(rows, found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(F.col("doc_id").alias("row")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal texts, that with the largest id."""
-    return _only(docs, chunk_dedup.exact_duplicates(docs).where("kept"))
+    rows = _stored_rows(spark, docs)
+    groups = chunk_dedup.exact_duplicates(_texts(rows)).select(F.col("doc_id").alias("row"), "keep_id")
+    ids = rows.select("row", F.struct("document.doc_id", "row").alias("order"))
+    return _only(rows, groups.join(ids, "row").groupBy("keep_id").agg(F.max("order").alias("last")).select("last.row"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id."""
-    return _only(docs, simhash_covering.near_duplicates(docs).where("doc_id = component_id"))
+    rows = _stored_rows(spark, docs)
+    groups = simhash_covering.near_duplicates(_texts(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    no_id = F.col("document.doc_id").isNull().alias("no_id")
+    ids = rows.select("row", F.struct(no_id, "document.doc_id", "row").alias("order"))
+    return _only(rows, groups.join(ids, "row").groupBy("component_id").agg(F.min("order").alias("first")).select("first.row"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
