@@ -3,8 +3,9 @@
 The dimensions are dealt into blocks, each with its own small random code. A filter is one word from
 every block's code, so a few words make very many filters. A vector belongs to each filter whose
 direction it agrees with beyond a threshold; these are found by list decoding, block sums first,
-without trying all filters. Vectors with a high cosine share a filter almost surely. Only vectors that
-meet in a filter are compared, by their exact cosine.
+without trying all filters. A vector gets as many filters as it takes for vectors with a high cosine to
+share one almost surely, however large the table. Only vectors that meet in a filter are compared, by
+their exact cosine.
 """
 
 from __future__ import annotations
@@ -23,12 +24,24 @@ from anemo.llm.common import connected_components, cut_lineage, run_bounds, span
 
 MIN_COSINE = 0.93
 BLOCKS = 4
-# Filters that a vector belongs to, on average.
+# Fewest filters that a vector belongs to, on average; large tables need more.
 FILTERS_EACH = 24
+# How many of the pairs at the least cosine have to share a filter, measured on so many drawn pairs.
+SHARING, DRAWN_PAIRS = 0.995, 2000
 # Vectors compared at once with their group; bounds the memory of a large group.
 COMPARED_AT_A_TIME = 1024
 
 
+def pairs_at(cosine: float, size: int, pairs: int = DRAWN_PAIRS, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors and, for each, another one at the given cosine."""
+    x, other = np.random.default_rng(seed).standard_normal((2, pairs, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    other -= (other * x).sum(axis=1, keepdims=True) * x
+    other /= np.maximum(1e-12, np.linalg.norm(other, axis=1, keepdims=True))
+    y = cosine * x + np.sqrt(max(0.0, 1 - cosine**2)) * other
+    return x, y / np.maximum(1e-12, np.linalg.norm(y, axis=1, keepdims=True))
+
+
 @dataclass
 class CapFilters:
     """Filters for vectors of `size` dimensions; `words` is the number of code words in each block."""
@@ -39,9 +52,28 @@ class CapFilters:
     seed: int = 11
 
     @classmethod
-    def for_rows(cls, rows: int, size: int) -> CapFilters:
-        """As many filters as keep the chance company in each about the same for any number of vectors."""
-        return cls(size, max(16, round(2 * max(1, rows) ** (1 / BLOCKS))))
+    def for_rows(cls, rows: int, size: int, min_cosine: float = MIN_COSINE) -> CapFilters:
+        """As many filters as keep the chance company in each small, and enough of them for each vector.
+
+        More filters in all make it less likely that two similar vectors share one. So each vector gets more
+        of them, until SHARING of the pairs drawn at `min_cosine` meet. Few vectors, or such of few dimensions,
+        are all compared: they have one filter.
+        """
+        words, each = max(16, round((max(1, rows) / 4) ** (1 / BLOCKS))), FILTERS_EACH
+        if rows <= COMPARED_AT_A_TIME or size < 2 * BLOCKS:
+            words = each = 1
+        pairs = pairs_at(min_cosine, size)
+        while (filters := cls(size, words, each)).sharing(*pairs) < SHARING and each < words**BLOCKS:
+            each += each // 4
+        return filters
+
+    def sharing(self, left: np.ndarray, right: np.ndarray) -> float:
+        """The share of the pairs, one in each row of the two arrays, that have a filter in common."""
+        met, step = 0, 100
+        for at in range(0, len(left), step):
+            found = zip(self.decode(left[at : at + step]), self.decode(right[at : at + step]), strict=True)
+            met += sum(bool(np.intersect1d(a, b, assume_unique=True).size) for a, b in found)
+        return met / len(left)
 
     @cached_property
     def halves(self) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +115,7 @@ def filter_rows(vectors: DataFrame, filters: CapFilters) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(at, 512) for at in range(0, batch.num_rows, 512)):
+            for part in (batch.slice(at, 128) for at in range(0, batch.num_rows, 128)):
                 x = np.array(part.column("embedding").to_pylist(), np.float64)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
                 found = filters.decode(x)
@@ -162,7 +194,7 @@ def similar_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     sizes = {r["size"]: r["count"] for r in distinct.groupBy(F.size("embedding").alias("size")).count().collect()}
     usual = max(sizes, key=lambda k: (sizes[k], k), default=1)
     compared = distinct.where(F.size("embedding") == usual)
-    found = cut_lineage(links_in_filters(filter_rows(compared, CapFilters.for_rows(sizes.get(usual, 0), usual)), min_cosine))
+    found = cut_lineage(links_in_filters(filter_rows(compared, CapFilters.for_rows(sizes.get(usual, 0), usual, min_cosine)), min_cosine))
     counts = found.where("n > 0").groupBy("id").agg(F.sum("n").alias("others"))
     groups = connected_components(found.where("n = 0").select("id", "to"))
     classes = distinct.join(counts, "id", "left").join(groups, "id", "left")

@@ -22,6 +22,12 @@ def test_caps_find_pairs_at_the_threshold():
     assert found >= 0.97 * 400
 
 
+@pytest.mark.parametrize("rows", [1_000_000, 100_000_000])
+def test_caps_find_pairs_in_large_tables(rows):
+    filters = spherical_caps.CapFilters.for_rows(rows, 64)
+    assert filters.sharing(*spherical_caps.pairs_at(0.93, 64, 1000, seed=8)) >= 0.985
+
+
 def test_vector_groups(spark):
     draw = np.random.default_rng(6)
     centre = draw.standard_normal(16)
