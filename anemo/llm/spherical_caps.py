@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anemo.llm.common import connected_components, cut_lineage, run_bounds, spanning_links, whole_groups
+from anemo.session import broadcast_if_small
 
 MIN_COSINE = 0.93
 BLOCKS = 4
@@ -28,8 +29,10 @@ BLOCKS = 4
 FILTERS_EACH = 24
 # How many of the pairs at the least cosine have to share a filter, measured on so many drawn pairs.
 SHARING, DRAWN_PAIRS = 0.995, 2000
-# Vectors compared at once with their group; bounds the memory of a large group.
+# Vectors of a filter compared at once with as many others; bounds the work and memory of a task.
 COMPARED_AT_A_TIME = 1024
+# Filters looked through at once for earlier meetings.
+FILTERS_AT_A_TIME = 4096
 
 
 def pairs_at(cosine: float, size: int, pairs: int = DRAWN_PAIRS, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -129,49 +132,74 @@ def filter_rows(vectors: DataFrame, filters: CapFilters) -> DataFrame:
     return vectors.mapInArrow(run, "label string, id long, copies long, unit binary, filters binary, filter long")
 
 
-def first_meeting(memberships: list[np.ndarray], here: int) -> np.ndarray:
-    """For members of filter `here`: a matrix that is true where two share no filter of a lower number."""
-    earlier = [f[: np.searchsorted(f, here)] for f in memberships]
-    numbers, at = np.unique(np.concatenate(earlier), return_inverse=True)
-    table = np.zeros((len(earlier), len(numbers)), np.float32)
-    table[np.repeat(np.arange(len(earlier)), [len(f) for f in earlier]), at] = 1
-    return table
-
+def in_blocks(rows: DataFrame, together: int) -> DataFrame:
+    """Deal filters of more than `together` vectors into blocks, so that no task compares a whole large filter.
 
-def links_in_filters(rows: DataFrame, min_cosine: float) -> DataFrame:
+    A row goes to every pair of blocks that its own is in: `a` and `b` number the pair, `own` is the row's block.
+    """
+    large = rows.groupBy("label", "filter").count().where(F.col("count") > together)
+    large = cut_lineage(large.select(F.col("label").alias("of"), F.col("filter").alias("at"), F.ceil(F.col("count") / together).cast("int").alias("blocks")))
+    if large.isEmpty():
+        return rows.select("*", *(F.lit(0).alias(c) for c in ("own", "a", "b")))
+    number = F.coalesce("blocks", F.lit(1))
+    dealt = rows.join(broadcast_if_small(large, 64), (F.col("label") == F.col("of")) & (F.col("filter") == F.col("at")), "left")
+    dealt = dealt.select(*rows.columns, F.pmod(F.xxhash64("id"), number).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), number - 1)).alias("other"))
+    return dealt.select("*", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).drop("other")
+
+
+def met_before(memberships: list[np.ndarray], left: np.ndarray, right: np.ndarray, here: int) -> np.ndarray:
+    """Which of the members `left` and `right` of filter `here` share a filter of a lower number."""
+    earlier = [f[: np.searchsorted(f, here)] for f in memberships]
+    member = np.repeat(np.arange(len(earlier)), [len(f) for f in earlier])
+    _, at, times = np.unique(np.concatenate(earlier), return_inverse=True, return_counts=True)
+    member, at = member[times[at] > 1], np.unique(at[times[at] > 1], return_inverse=True)[1]
+    shared = np.zeros((len(left), len(right)), bool)
+    for first in range(0, int(at.max(initial=-1)) + 1, FILTERS_AT_A_TIME):
+        own = (at >= first) & (at < first + FILTERS_AT_A_TIME)
+        table = np.zeros((len(earlier), FILTERS_AT_A_TIME), np.float32)
+        table[member[own], at[own] - first] = 1
+        shared |= table[left] @ table[right].T > 0
+    return shared
+
+
+def links_in_filters(rows: DataFrame, min_cosine: float, together: int = COMPARED_AT_A_TIME) -> DataFrame:
     """What each filter contributes: (id, n) link counts and (id, to) links that connect.
 
     A pair that meets in several filters is counted in the first of them only. Links that connect form a
-    spanning tree of a filter's linked vectors, so a large group gives as many rows as it has members.
+    spanning tree of the linked vectors that are compared at once, at most `together` with as many others.
     """
+    keys = ["label", "filter", "a", "b"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["label", "filter"]):
+        for table in whole_groups(batches, keys):
             label = table.column("label").combine_chunks().dictionary_encode()
             label = label.indices.to_numpy() if isinstance(label, pa.DictionaryArray) else label.combine_chunks().indices.to_numpy()
-            number, ids, copies = (table.column(c).to_numpy() for c in ("filter", "id", "copies"))
-            starts, ends = run_bounds(label, number)
+            number, a, b, block, ids, copies = (table.column(c).to_numpy() for c in ("filter", "a", "b", "own", "id", "copies"))
+            starts, ends = run_bounds(label, number, a, b)
             out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
             for s, e in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist(), strict=True):
                 x = np.stack([np.frombuffer(v, np.float64) for v in table.column("unit").slice(s, e - s).to_pylist()])
-                counts, members = np.zeros(e - s, np.int64), None
-                for at in range(0, e - s, COMPARED_AT_A_TIME):
-                    near = x[at : at + COMPARED_AT_A_TIME] @ x.T >= min_cosine
-                    near[np.arange(len(near)), at + np.arange(len(near))] = False
-                    if near.any():
-                        if members is None:
-                            members = first_meeting([np.frombuffer(v, np.int64) for v in table.column("filters").slice(s, e - s).to_pylist()], int(number[s]))
-                        near &= members[at : at + COMPARED_AT_A_TIME] @ members.T == 0
-                        counts[at : at + len(near)] = near @ copies[s:e]
-                if members is not None:
-                    links = spanning_links(e - s, lambda i, others, x=x: x[others] @ x[i] >= min_cosine)
-                    i, j = np.array(links, np.int64).reshape(-1, 2).T
-                    own = np.flatnonzero(counts)
-                    out += [(ids[s + i], ids[s + j], np.zeros(len(i), np.int64)), (ids[s + own], ids[s + own], counts[own])]
+                left, right = np.flatnonzero(block[s:e] == a[s]), np.flatnonzero(block[s:e] == b[s])
+                near = x[left] @ x[right].T >= min_cosine
+                if a[s] == b[s]:
+                    np.fill_diagonal(near, False)
+                if near.any():
+                    lists = [np.frombuffer(v, np.int64) for v in table.column("filters").slice(s, e - s).to_pylist()]
+                    near &= ~met_before(lists, left, right, int(number[s]))
+                if not near.any():
+                    continue
+                counts = np.zeros(e - s, np.int64)
+                counts[left] = near @ copies[s:e][right]
+                if a[s] != b[s]:
+                    counts[right] = copies[s:e][left] @ near
+                links = spanning_links(e - s, lambda i, others, x=x: x[others] @ x[i] >= min_cosine)
+                i, j = np.array(links, np.int64).reshape(-1, 2).T
+                own = np.flatnonzero(counts)
+                out += [(ids[s + i], ids[s + j], np.zeros(len(i), np.int64)), (ids[s + own], ids[s + own], counts[own])]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["id", "to", "n"])
 
-    sorted_rows = rows.repartition("label", "filter").sortWithinPartitions("label", "filter")
+    sorted_rows = in_blocks(rows, together).repartition(*keys).sortWithinPartitions(*keys)
     return sorted_rows.mapInArrow(run, "id long, to long, n long")
 
 

@@ -42,6 +42,25 @@ def test_vector_groups(spark):
     assert spherical_caps.similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_large_filters_are_compared_in_blocks(spark):
+    """Made-up near copies that all meet in the same filters, and a few vectors that link with none."""
+    draw = np.random.default_rng(7)
+    x = draw.standard_normal(16) + 0.2 * draw.standard_normal((90, 16))
+    x = np.concatenate([x, draw.standard_normal((10, 16))])
+    frame = spark.createDataFrame([("a", i, 1 + i % 3, v.tolist()) for i, v in enumerate(x)], "label string, id long, copies long, embedding array<double>")
+    rows = spherical_caps.filter_rows(frame, spherical_caps.CapFilters(16, 4, 60))
+    dealt = spherical_caps.in_blocks(rows, 20)
+    assert dealt.groupBy("label", "filter", "a", "b").count().agg({"count": "max"}).first()[0] < 70
+    found = spherical_caps.links_in_filters(rows, 0.93, 20).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & ~np.eye(len(x), dtype=bool)
+    counts = np.zeros(len(x), int)
+    for r in found:
+        counts[r.id] += r.n
+        assert r.n or near[r.id, r.to]
+    assert counts.tolist() == (near @ (1 + np.arange(len(x)) % 3)).tolist() and counts.max() > 60
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "Fair weather, said the harbour master. " * 20
     rows = [(i, f"http://example.org/{i}", f"{page}{i}</p>") for i in range(40)]
