@@ -68,7 +68,7 @@ class CapFilters:
         pairs = pairs_at(min_cosine, size)
         while (filters := cls(size, words, each)).sharing(*pairs) < SHARING and each < words**BLOCKS:
             each += each // 4
-        return filters
+        return cls(size, words, each)  # without the directions worked out here, as each task gets a copy
 
     def sharing(self, left: np.ndarray, right: np.ndarray) -> float:
         """The share of the pairs, one in each row of the two arrays, that have a filter in common."""
@@ -113,21 +113,27 @@ class CapFilters:
         return found
 
 
-def filter_rows(vectors: DataFrame, filters: CapFilters) -> DataFrame:
-    """A row for each vector and filter: label, filter, id, copies, unit (the scaled vector), filters."""
+def filter_rows(vectors: DataFrame, filters: dict[int, CapFilters]) -> DataFrame:
+    """A row for each vector and filter: label, filter, id, copies, unit (the scaled vector), filters.
+
+    `filters` has those for each length of vectors.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(at, 128) for at in range(0, batch.num_rows, 128)):
-                x = np.array(part.column("embedding").to_pylist(), np.float64)
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
-                found = filters.decode(x)
-                rows = pa.array(np.repeat(np.arange(len(x)), [len(f) for f in found]))
-                columns = {c: part.column(c).take(rows) for c in ("label", "id", "copies")}
-                columns["unit"] = pa.array([v.tobytes() for v in x], pa.binary()).take(rows)
-                columns["filters"] = pa.array([f.tobytes() for f in found], pa.binary()).take(rows)
-                columns["filter"] = pa.array(np.concatenate(found))
-                yield pa.RecordBatch.from_pydict(columns)
+            lengths = batch.column("embedding").value_lengths().to_numpy()
+            for size in np.unique(lengths).tolist():
+                same = batch.take(pa.array(np.flatnonzero(lengths == size)))
+                for part in (same.slice(at, 128) for at in range(0, same.num_rows, 128)):
+                    x = np.array(part.column("embedding").to_pylist(), np.float64)
+                    x /= np.linalg.norm(x, axis=1, keepdims=True)
+                    found = filters[size].decode(x)
+                    rows = pa.array(np.repeat(np.arange(len(x)), [len(f) for f in found]))
+                    columns = {c: part.column(c).take(rows) for c in ("label", "id", "copies")}
+                    columns["unit"] = pa.array([v.tobytes() for v in x], pa.binary()).take(rows)
+                    columns["filters"] = pa.array([f.tobytes() for f in found], pa.binary()).take(rows)
+                    columns["filter"] = pa.array(np.concatenate(found))
+                    yield pa.RecordBatch.from_pydict(columns)
 
     return vectors.mapInArrow(run, "label string, id long, copies long, unit binary, filters binary, filter long")
 
@@ -209,7 +215,7 @@ def similar_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     Returns vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id that links
     lead to) and kept (whether it is that one). Equal vectors are compared once and stand for all
     their copies. A vector without label, or that is null, empty or zero, or has a null or
-    non-finite component, links with nothing, and neither do vectors of another length than most.
+    non-finite component, links with nothing. Vectors of different lengths don't link either.
     """
     usable = (
         F.col("label").isNotNull()
@@ -220,9 +226,9 @@ def similar_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     good = rows.where(usable)
     distinct = cut_lineage(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     sizes = {r["size"]: r["count"] for r in distinct.groupBy(F.size("embedding").alias("size")).count().collect()}
-    usual = max(sizes, key=lambda k: (sizes[k], k), default=1)
-    compared = distinct.where(F.size("embedding") == usual)
-    found = cut_lineage(links_in_filters(filter_rows(compared, CapFilters.for_rows(sizes.get(usual, 0), usual, min_cosine)), min_cosine))
+    filters = {size: CapFilters.for_rows(count, size, min_cosine) for size, count in sizes.items()}
+    alike = distinct.withColumn("label", F.concat_ws(" ", F.size("embedding"), "label"))  # only vectors of one length are compared
+    found = cut_lineage(links_in_filters(filter_rows(alike, filters), min_cosine))
     counts = found.where("n > 0").groupBy("id").agg(F.sum("n").alias("others"))
     groups = connected_components(found.where("n = 0").select("id", "to"))
     classes = distinct.join(counts, "id", "left").join(groups, "id", "left")

@@ -42,13 +42,20 @@ def test_vector_groups(spark):
     assert spherical_caps.similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.1])]
+    frame = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in spherical_caps.similar_vectors(frame).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4)}
+
+
 def test_large_filters_are_compared_in_blocks(spark):
     """Made-up near copies that all meet in the same filters, and a few vectors that link with none."""
     draw = np.random.default_rng(7)
     x = draw.standard_normal(16) + 0.2 * draw.standard_normal((90, 16))
     x = np.concatenate([x, draw.standard_normal((10, 16))])
     frame = spark.createDataFrame([("a", i, 1 + i % 3, v.tolist()) for i, v in enumerate(x)], "label string, id long, copies long, embedding array<double>")
-    rows = spherical_caps.filter_rows(frame, spherical_caps.CapFilters(16, 4, 60))
+    rows = spherical_caps.filter_rows(frame, {16: spherical_caps.CapFilters(16, 4, 60)})
     dealt = spherical_caps.in_blocks(rows, 20)
     assert dealt.groupBy("label", "filter", "a", "b").count().agg({"count": "max"}).first()[0] < 70
     found = spherical_caps.links_in_filters(rows, 0.93, 20).collect()
