@@ -15,10 +15,12 @@ from anemo.llm import (
     kneser_ney,
     language_id,
     language_scoring,
+    phrases,
     sequence_packing,
     simhash_covering,
     source_mixing,
     spherical_caps,
+    token_counts,
     toxicity,
     warc_archives,
 )
@@ -93,3 +95,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold_of(F.col("doc_id"), 4) == 2
     trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
     return kneser_ney.rate_quality(read_table(spark, data_dir, "documents"), trusted)
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has, and which are longer than a training sequence."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases that hold together best."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
