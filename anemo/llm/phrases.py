@@ -3,7 +3,7 @@
 Frequent phrases are found in two passes over the texts. First the documents are dealt into a few shards, and
 each is mined completely for phrases that reach the proportionally lower support there. A phrase that is
 frequent overall must reach it in at least one shard. Then the phrases found anywhere are counted exactly in
-all texts. Between tasks, the first pass moves hashes and the second only phrases that passed the first.
+all texts. Between tasks, the first pass moves packed hashes and the second only phrases that passed the first.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ SCORE_UNIT = 2_000_000
 UNDETERMINED = "und"
 
 # Shards that the documents are dealt into, at every size of the corpus.
-SHARDS = 5
+SHARDS = 3
+# Hashes that are counted together in one task, about.
+HASHES_TOGETHER = 1 << 21
 # Words counted at a time in a task; a longer text is counted as a whole.
 WORDS_AT_A_TIME = 1 << 21
 # Bytes split into words at a time.
@@ -110,18 +112,16 @@ def phrase_hashes(words: np.ndarray, hashes: np.ndarray, passed: np.ndarray, len
 
 def places(hashes: np.ndarray) -> np.ndarray:
     """Where hashes stand in a filter."""
-    return (hashes >> np.uint64(20)).astype(np.int64) & (FILTER_PLACES - 1)
+    return hashes.astype(np.int64) & (FILTER_PLACES - 1)
 
 
 class PhraseFilter:
     """A bitmap of bounded size of what may be frequent: never wrong about what is, now and then about what isn't."""
 
-    def __init__(self, hashes: DataFrame) -> None:
-        """`hashes` has one signed column `hash`. Tasks reduce it to the filter's 64-bit cells, which are then few."""
-        place = F.shiftrightunsigned("hash", 20).bitwiseAND(F.lit(FILTER_PLACES - 1))
+    def __init__(self, taken: DataFrame) -> None:
+        """`taken` has one column `place`. Tasks reduce it to the filter's 64-bit cells, which are then few."""
         bit = F.expr("shiftleft(1L, cast(place % 64 AS INT))")
-        cells = hashes.select(place.alias("place")).groupBy(F.expr("place div 64").alias("cell")).agg(F.bit_or(bit).alias("bits"))
-        found = cells.toArrow()
+        found = taken.groupBy(F.expr("place div 64").alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
         self.bits = np.zeros(FILTER_PLACES // 64, np.int64)
         self.bits[found["cell"].to_numpy()] = found["bits"].to_numpy()
 
@@ -148,12 +148,17 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "word").agg(F.sum("count").alias("count"))
 
 
-def locally_frequent(documents: DataFrame, words: PhraseFilter, min_count: int = MIN_COUNT, shards: int = SHARDS) -> DataFrame:
-    """`hash` of every phrase that reaches its share of `min_count` in one of the shards.
+def locally_frequent(documents: DataFrame, words: PhraseFilter, total: int, min_count: int = MIN_COUNT, shards: int = SHARDS) -> DataFrame:
+    """The filter `place` of every phrase that reaches its share of `min_count` in one of the shards.
 
-    A document belongs to the shard of the partition it is read in. All of a shard's tasks count together.
+    A document belongs to the shard of the partition it is read in, and all of a shard's tasks count together. They
+    send the lower half of each hash, in one row for all hashes with the same upper bits. `total` is the
+    number of words, after which the hashes are dealt out.
     """
     sent = documents.sparkSession.sparkContext.broadcast(words)
+    support = -(-min_count // shards)
+    bits = max(6, (total * (MAX_WORDS - 1) // HASHES_TOGETHER).bit_length())
+    kind = np.uint8 if support < 256 else np.uint32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
@@ -161,15 +166,31 @@ def locally_frequent(documents: DataFrame, words: PhraseFilter, min_count: int =
             hashes = word_hashes(lang, numbers)
             passed = sent.value.has(hashes)
             passed[0] = False
-            for length in range(2, MAX_WORDS + 1):
-                own, counts = np.unique(phrase_hashes(found, hashes, passed, length)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own.view(np.int64)), pa.array(np.full(len(own), shard, np.int32)), pa.array(counts.astype(np.int32))], ["hash", "shard", "count"]
-                )
-
-    counted = _texts(documents).mapInArrow(run, "hash long, shard int, count int")
-    support = -(-min_count // shards)
-    return counted.groupBy("hash", "shard").agg(F.sum("count").alias("count")).where(F.col("count") >= support).select("hash")
+            all_phrases = np.concatenate([phrase_hashes(found, hashes, passed, n)[1] for n in range(2, MAX_WORDS + 1)])
+            own, counts = np.unique(all_phrases, return_counts=True)
+            groups, first = np.unique(own >> np.uint64(64 - bits), return_index=True)
+            halves, enough = own.astype(np.uint32), np.minimum(counts, support).astype(kind)
+            ends = [*first[1:].tolist(), len(own)]
+            packed = [(halves[a:b].tobytes(), enough[a:b].tobytes()) for a, b in zip(first.tolist(), ends, strict=True)]
+            half, count = zip(*packed, strict=True) if packed and len(own) else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(groups.astype(np.int64)), pa.array(np.full(len(groups), shard, np.int32)), pa.array(half, pa.binary()), pa.array(count, pa.binary())],
+                ["upper", "shard", "hashes", "counts"],
+            )
+
+    def mined(rows: pa.Table) -> pa.Table:
+        reached, shard = [np.zeros(0, np.int64)], rows["shard"].to_numpy()
+        for own in np.unique(shard).tolist():
+            part = rows.filter(pa.array(shard == own))
+            hashes = np.frombuffer(b"".join(part["hashes"].to_pylist()), np.uint32)
+            order = np.argsort(hashes)
+            hashes, counts = hashes[order], np.frombuffer(b"".join(part["counts"].to_pylist()), kind)[order]
+            starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            reached.append(places(hashes[starts][np.add.reduceat(counts, starts, dtype=np.int64) >= support]))
+        return pa.table({"place": np.unique(np.concatenate(reached))})
+
+    packed = _texts(documents).mapInArrow(run, "upper long, shard int, hashes binary, counts binary")
+    return packed.groupBy("upper").applyInArrow(mined, "place long")
 
 
 def count_candidates(documents: DataFrame, words: PhraseFilter, candidates: PhraseFilter) -> DataFrame:
@@ -250,25 +271,26 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, phrases_each:
     work_dir(documents.sparkSession)
     words = cut_lineage(count_words(documents))
     frequent_words = words.where(F.col("count") >= min_count)
-    filter_words = PhraseFilter(_hashed_words(frequent_words))
-    filter_phrases = PhraseFilter(locally_frequent(documents, filter_words, min_count))
+    totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    total = totals.agg(F.sum("n")).first()[0] or 0
+    filter_words = PhraseFilter(_word_places(frequent_words))
+    filter_phrases = PhraseFilter(locally_frequent(documents, filter_words, total, min_count))
     phrases = count_candidates(documents, filter_words, filter_phrases).where(F.col("count") >= min_count)
     single = frequent_words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "count")
     scored = scored_phrases(cut_lineage(phrases.unionByName(single)))
-    totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= phrases_each)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
-def _hashed_words(words: DataFrame) -> DataFrame:
-    """`hash` of each word of its language, as tasks compute it."""
+def _word_places(words: DataFrame) -> DataFrame:
+    """The filter `place` of each word of its language, as tasks compute it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column("lang").to_pylist(), binary_values(batch.column("word")), strict=True)
             seeds: dict[str, int] = {}
             found = [xxhash.xxh3_64_intdigest(w, seeds.setdefault(lang, xxhash.xxh32_intdigest(lang))) for lang, w in rows]
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(found, np.uint64).view(np.int64))], ["hash"])
+            yield pa.RecordBatch.from_arrays([pa.array(places(np.array(found, np.uint64)))], ["place"])
 
-    return words.select("lang", "word").mapInArrow(run, "hash long")
+    return words.select("lang", "word").mapInArrow(run, "place long")
