@@ -37,7 +37,7 @@ class WordIds(dict):
     def __init__(self, path: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in set(shown)]
         # byte-level vocabularies write each byte as a visible character
@@ -66,8 +66,15 @@ def word_ids(path: str) -> WordIds:
 
 
 def document_ids(text: bytes, words: WordIds) -> bytes:
-    """A text's token ids and the id that ends a document, as little-endian 32-bit numbers."""
-    return b"".join(map(words.__getitem__, text.lower().split())) + END_OF_DOCUMENT.to_bytes(4, "little")
+    """A text's token ids and the id that ends a document, as little-endian 32-bit numbers.
+
+    A text with the string of a special token is given to the tokenizer as a whole.
+    """
+    end, lower = END_OF_DOCUMENT.to_bytes(4, "little"), text.lower()
+    if any(x in lower for x in words.special):
+        found = words.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes() + end
+    return b"".join(map(words.__getitem__, lower.split())) + end
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -134,8 +141,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity
     used, planned, sequences = dict.fromkeys(counts, 0), [], 0
     for times, filling in plan_bins(counts, capacity):
         offset = 0
-        for length in dict.fromkeys(filling):
-            many = filling.count(length)
+        for length, many in filling.items():
             planned.append((length, used[length], many, sequences, offset))
             used[length] += many * times
             offset += many * length
