@@ -478,14 +478,17 @@ VECTORS_PER_PARTITION = 500_000
 
 @contextmanager
 def training_copy(vectors: DataFrame, features: str = "features") -> Iterator[DataFrame]:
-    """A cached copy of the feature column whose layout depends on the vectors alone.
+    """A cached copy of the feature column whose layout depends on stored values alone.
 
-    Spark ML draws start points partition by partition, so a seed names the same clusters only if
-    the partitions are the same however many files or cores there are.
+    Spark ML draws start points partition by partition, so a seed names the same clusters only if the
+    partitions are the same however many files or cores there are. Rows are dealt out and sorted by the
+    columns beside the features, such as ids, which come from the table as they are. Scaled features don't serve:
+    their last digits follow the order in which means were summed.
     """
-    rows = vectors.select(features)
-    parts = max(1, -(-rows.count() // VECTORS_PER_PARTITION))
-    copy = rows.repartition(parts, features).sortWithinPartitions(features).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = [c for c in vectors.columns if c != features] or [features]
+    parts = max(1, -(-vectors.count() // VECTORS_PER_PARTITION))
+    dealt = vectors.repartition(parts, *stored).sortWithinPartitions(*stored, features)
+    copy = dealt.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield copy
     finally:
@@ -506,7 +509,7 @@ def seeded_kmeans(
 ) -> ClusterModel:
     """Train one seeded model with Spark ML's k-means (parallel k-means++ or random start).
 
-    k = 1 has a fixed answer, the mean vector. Fewer distinct vectors than k
+    k = 1 has a fixed answer, the mean vector, or without iterations one vector drawn at random. Fewer distinct vectors than k
     give fewer centers, and no vectors give none. On a `training_copy`, the same
     vectors and seed give the same centers. Returned centers are numbered 0.. in model order.
     """
@@ -518,6 +521,10 @@ def seeded_kmeans(
         raise ValueError(f"unknown k-means start {init_mode!r}")
     if k < 1:
         raise ValueError("k must be at least 1")
+    if k == 1 and not iterations:
+        draws = vectors.select(features, F.xxhash64(F.monotonically_increasing_id(), F.lit(int(seed))).alias("_draw"))
+        drawn = draws.agg(F.min_by(features, "_draw")).first()[0]
+        return ClusterModel(centers_frame(spark, [] if drawn is None else [list(drawn)]), (), dim, 1)
     if k == 1:
         row = vectors.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.get(F.col(features), i)) for i in range(dim)]).first()
         centers = [] if row[0] == 0 else [[float(v) for v in row[1:]]]

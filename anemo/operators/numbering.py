@@ -1,19 +1,13 @@
 """Row numbering by time that does not put a large group into one task.
 
-`Window.partitionBy(station).orderBy(ts)` sends every row of a station to one
-task, and one station can hold a large share of the table. Instead the rows are
-range-partitioned on the full sort key, so a hot group is spread over many
-partitions. Each partition is sorted, rows take their position inside their
-partition, and a small table of (partition, group) counts turns positions into
-numbers that run from 1 over the whole group:
-
-    row_number = rows of the group in earlier partitions
-               + position in this partition - first position of the group here + 1
-
-The sorted rows with their positions are written once to the checkpoint
-folder, so that both uses of the positions read the same copy. The count table
-has at most (partitions + groups) rows. It is broadcast only when that bound is
-small enough; otherwise the join is left to the planner.
+`Window.partitionBy(station).orderBy(ts)` sends every row of a station to one task, and one station can
+hold a large share of the table. Here each group is cut into time slices, as narrow as the size of
+the table needs. Rows are numbered within their slice, in as many tasks as there are slices, and a small table
+with the count of every slice adds what comes before:
+
+    row_number = rows of the group in earlier slices + position in this slice
+
+Slices follow from the times alone. So nothing has to be stored between counting and numbering.
 """
 
 from __future__ import annotations
@@ -22,97 +16,59 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from anemo.functions.times import epoch_micros
 
-from anemo.session import materialize
+# Rows of all groups together that a slice holds on average.
+ROWS_PER_SLICE = 200_000
 
-# Largest count table, in rows, that is broadcast to every task.
-MAX_BROADCAST_GROUP_ROWS = 200_000
 
-_SEQ = "_nr_seq"
-_PART = "_nr_part"
-_POS = "_nr_pos"
-_FIRST = "_nr_first"
-_OFF = "_nr_off"
-_CNT = "_nr_cnt"
+def time_order(ts_col: str = "obs_ts", tie_col: str | None = "obs_id") -> list[Column]:
+    """Ascending time with null times last, then the tie-breaker ascending."""
+    order = [F.col(ts_col).asc_nulls_last()]
+    if tie_col:
+        order.append(F.col(tie_col).asc())
+    return order
 
 
-def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _even_slice(value: Column, low: int | None, high: int | None, rows: int) -> Column:
+    """The number of a value's slice, of which there are enough between `low` and `high` for `rows` rows."""
+    if low is None:
+        return F.lit(0).cast("long")
+    width = max(1, (high - low + 1) * ROWS_PER_SLICE // max(rows, ROWS_PER_SLICE))
+    return F.floor((value - F.lit(low)) / F.lit(width))
 
 
-def number_rows(
+def number_by_time(
     df: DataFrame,
-    order_by: Sequence[Column],
-    partition_by: Sequence[str] = (),
     *,
+    partition_by: Sequence[str] = (),
+    time_col: str = "obs_ts",
+    tie_col: str | None = "obs_id",
     out: str = "row_number",
-    num_partitions: int | None = None,
-    max_groups: int | None = None,
 ) -> DataFrame:
     """Append `out` (bigint), numbering rows from 1 within each `partition_by` group.
 
-    `order_by` must be sort orders such as `F.col("ts").asc_nulls_last()`. Rows
-    equal in every sort key are told apart by a scan-order id, so identical
-    copies take consecutive numbers and even a group made of copies of a single
-    row is split across partitions. `max_groups` is an upper bound on the number
-    of distinct groups when the caller knows one (for example 1 after an
-    equality filter); otherwise the groups are counted with a cheap aggregate.
+    Rows are ordered by time, null times last, ties by `tie_col`. Rows equal in both take consecutive numbers in any
+    order. The table is read once for its time range before it is numbered. Rows without a time are
+    sliced by `tie_col` if that is a whole number. Many rows of one group with the very same time share a slice.
     """
     keys = list(partition_by)
-    n_parts = _num_partitions(df, num_partitions)
-    cols = df.columns
-
-    with_seq = df.withColumn(_SEQ, F.monotonically_increasing_id())
-    sort_key = [F.col(k).asc_nulls_last() for k in keys] + list(order_by) + [F.col(_SEQ).asc()]
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # exchange, so both readers of it below see the same partition ids.
-    ranged = (
-        with_seq.repartitionByRange(n_parts, *sort_key)
-        .sortWithinPartitions(*sort_key)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .drop(_SEQ)
-    )
-    # Positions depend on evaluation order, so they are fixed once in the
-    # checkpoint folder; the counts and the numbering both read that copy and
-    # no later rewrite of the consuming plan can make them disagree.
-    ranged = materialize(ranged)
-
-    counts = ranged.groupBy(_PART, *keys).agg(
-        F.min(_POS).alias(_FIRST), F.count(F.lit(1)).alias(_CNT)
-    )
-    before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    renamed = [f"_nr_key{i}" for i in range(len(keys))]
-    offsets = counts.select(
-        F.col(_PART).alias("_nr_opart"),
-        *[F.col(k).alias(r) for k, r in zip(keys, renamed)],
-        _FIRST,
-        F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF),
-    )
-
-    if keys:
-        groups = max_groups
-        if groups is None:
-            groups = df.select(*keys).distinct().count()
-        bound = n_parts + groups
-    else:
-        bound = n_parts
-    if bound <= MAX_BROADCAST_GROUP_ROWS:
-        offsets = F.broadcast(offsets)
-
-    cond = F.col(_PART) == F.col("_nr_opart")
-    for k, r in zip(keys, renamed):
-        cond = cond & F.col(k).eqNullSafe(F.col(r))
-    joined = ranged.join(offsets, cond, "inner")
-    number = (F.col(_OFF) + F.col(_POS) - F.col(_FIRST) + F.lit(1)).cast("long")
-    return joined.select(*cols, number.alias(out))
-
-
-def time_order(ts_col: str = "obs_ts", tie_col: str | None = "obs_id") -> list[Column]:
-    """Ascending time with null times last, then the tie-breaker ascending."""
-    order = [F.col(ts_col).asc_nulls_last()]
-    if tie_col:
-        order.append(F.col(tie_col).asc())
-    return order
+    whole = tie_col is not None and isinstance(df.schema[tie_col].dataType, T.IntegralType)
+    tie = F.when(F.col(time_col).isNull(), F.col(tie_col)).cast("long") if whole else F.lit(None).cast("long")
+    timed = df.select(epoch_micros(df, time_col).alias("at"), tie.alias("tie"))
+    seen = timed.agg(F.count("at"), F.min("at"), F.max("at"), F.count("tie"), F.min("tie"), F.max("tie")).first()
+    in_time, late = _even_slice(epoch_micros(df, time_col), seen[1], seen[2], seen[0]), _even_slice(tie, seen[4], seen[5], seen[3])
+    # one column for group and slice, in which nulls are equal, so that counting, numbering and the join share a layout
+    group = F.struct(*keys, in_time.alias("_nr_slice"), late.alias("_nr_late"))
+    rows = df.withColumn("_nr_group", group)
+
+    order = [F.col(f"_nr_group.{c}").asc_nulls_last() for c in ("_nr_slice", "_nr_late")]
+    before = Window.partitionBy(*[f"_nr_group.{k}" for k in keys]).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_nr_group").agg(F.count(F.lit(1)).alias("_nr_count"))
+    offsets = counts.select("_nr_group", F.coalesce(F.sum("_nr_count").over(before), F.lit(0)).alias("_nr_offset"))
+
+    position = F.row_number().over(Window.partitionBy("_nr_group").orderBy(*time_order(time_col, tie_col)))
+    placed = rows.withColumn("_nr_position", position).join(offsets, "_nr_group")
+    return placed.select(*df.columns, (F.col("_nr_offset") + F.col("_nr_position")).cast("long").alias(out))

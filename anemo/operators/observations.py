@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anemo.operators.numbering import number_rows, time_order
+from anemo.operators.numbering import number_by_time
 from anemo.schema import DEFAULT_FEATURES
 
 
@@ -38,25 +38,6 @@ def select_columns(df: DataFrame, names: Sequence[str] = DEFAULT_FEATURES) -> Da
     return df.select(*check_columns(df, names))
 
 
-def number_by_time(
-    df: DataFrame,
-    *,
-    partition_by: Sequence[str] = (),
-    time_col: str = "obs_ts",
-    tie_col: str | None = "obs_id",
-    out: str = "row_number",
-    max_groups: int | None = None,
-) -> DataFrame:
-    """Append `row_number` from 1 by time ascending, null times last, ties by `tie_col`."""
-    return number_rows(
-        df,
-        time_order(time_col, tie_col),
-        partition_by,
-        out=out,
-        max_groups=max_groups,
-    )
-
-
 def station_query(
     df: DataFrame,
     station: int,
@@ -80,7 +61,7 @@ def station_query(
         return rows.select(*lead, *columns)
     helpers = [c for c in (time_col, tie_col) if c and c not in lead + columns]
     numbered = number_by_time(
-        rows.select(*lead, *columns, *helpers), time_col=time_col, tie_col=tie_col, max_groups=1
+        rows.select(*lead, *columns, *helpers), time_col=time_col, tie_col=tie_col
     )
     return numbered.select(*lead, *columns, "row_number")
 

@@ -51,7 +51,7 @@ def clean_station_rows(
     """
     rows = observations.filter_station(df, station).select("obs_id", "obs_ts", *features)
     if numbered:
-        rows = observations.number_by_time(rows, max_groups=1)
+        rows = observations.number_by_time(rows)
     return to_mph(clean_rows(rows, features))
 
 
@@ -86,7 +86,7 @@ def station_query_job(
 def row_number_by_time_job(spark: SparkSession, data_dir: str, station: int = DEFAULT_STATION) -> DataFrame:
     """obs_id, obs_ts and row_number from 1 by time for one station, without gaps."""
     rows = observations.filter_station(readings(spark, data_dir), station).select("obs_id", "obs_ts")
-    return observations.number_by_time(rows, max_groups=1)
+    return observations.number_by_time(rows)
 
 
 def row_numbers_all_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:

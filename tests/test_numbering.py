@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from anemo.operators.numbering import number_rows, time_order
-from anemo.operators.observations import number_by_time, station_query
+from anemo.operators import numbering
+from anemo.operators.numbering import number_by_time
+from anemo.operators.observations import station_query
 
 
 def test_station_numbering_fixture(spark):
@@ -37,7 +38,8 @@ def _brute_force(rows):
     return out
 
 
-def test_hot_group_of_copies_spans_partitions(spark):
+def test_hot_group_spans_slices(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_SLICE", 20)
     base = dt.datetime(2025, 3, 1)
     rows = []
     # One station holds most rows, including one reading copied 300 times.
@@ -47,7 +49,13 @@ def test_hot_group_of_copies_spans_partitions(spark):
     rows += [(17, i, base + dt.timedelta(minutes=i)) for i in range(20)]
     rows += [(None, 1, base), (None, 2, None)]
     df = spark.createDataFrame(rows, "station_id int, obs_id bigint, obs_ts timestamp_ntz").repartition(5)
-    got = number_rows(df, time_order(), ["station_id"], num_partitions=6).collect()
+    numbered = number_by_time(df, partition_by=["station_id"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = numbered.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len({r.task for r in got if r.station_id == 92}) > 3
     expected = _brute_force(rows)
     seen = {}
     for r in got:

@@ -27,4 +27,6 @@ def test_jobs_have_no_python_udfs(spark, sf001):
 
 def test_numbering_does_not_window_by_station(spark, sf001):
     plan = _plan(station.row_numbers_all_stations_job(spark, sf001))
-    assert "Window [row_number()" not in plan
+    # rows are numbered within slices of a station, never within a whole one
+    assert "row_number() windowspecdefinition(_nr_group" in plan
+    assert "row_number() windowspecdefinition(station_id" not in plan

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import types as T
 
+from anemo.operators import kmeans
 from anemo.operators.kmeans import seeded_kmeans, training_copy
 from anemo.operators.kmeans_seeded import seeded_start
 from anemo.plans import clustering, exports, station
@@ -46,6 +47,27 @@ def test_seed_gives_the_same_centers_on_every_partition_layout(spark, init_mode)
     assert found[2] == pytest.approx(found[0], abs=1e-9)
 
 
+@pytest.mark.parametrize("job", [clustering.weather_clusters_job, clustering.kmeans_fit_random_job, clustering.kmeans_init_parallel_job])
+def test_seeded_jobs_do_not_depend_on_files(spark, monkeypatch, tmp_path, job):
+    """With small partitions, so that the training copy has several, as it does for large stations."""
+    monkeypatch.setattr(kmeans, "VECTORS_PER_PARTITION", 150)
+    rows, found = _readings(0, 700), []
+    for files in (1, 4, 7):
+        shuffled = spark.createDataFrame(rows[files * 50 :] + rows[: files * 50], READINGS_SCHEMA).repartition(files)
+        shuffled.write.parquet(str(tmp_path / str(files) / "readings.parquet"))
+        centers = job(spark, str(tmp_path / str(files)), k=5).orderBy("cluster_id").collect()
+        found.append([x for r in centers for x in r["center"]])
+    assert len(found[0]) == 35
+    assert found[1] == pytest.approx(found[0], abs=1e-9)
+    assert found[2] == pytest.approx(found[0], abs=1e-9)
+
+
+def test_start_of_one_cluster_is_a_vector(spark, folder):
+    center = clustering.kmeans_init_parallel_job(spark, folder, k=1).first()["center"]
+    vectors = clustering.standardized_station_features_job(spark, folder).collect()
+    assert any(v["features"] == pytest.approx(center) for v in vectors)
+
+
 def test_station_without_readings_has_no_clusters(spark, folder):
     for job in (
         clustering.weather_clusters_job,
