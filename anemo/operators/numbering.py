@@ -32,12 +32,14 @@ def time_order(ts_col: str = "obs_ts", tie_col: str | None = "obs_id") -> list[C
     return order
 
 
-def _even_slice(value: Column, low: int | None, high: int | None, rows: int) -> Column:
-    """The number of a value's slice, of which there are enough between `low` and `high` for `rows` rows."""
-    if low is None:
-        return F.lit(0).cast("long")
-    width = max(1, (high - low + 1) * ROWS_PER_SLICE // max(rows, ROWS_PER_SLICE))
-    return F.floor((value - F.lit(low)) / F.lit(width))
+def slice_width(low: int | None, high: int | None, rows: int) -> int:
+    """How wide slices between `low` and `high` must be for each to hold its share of `rows` rows."""
+    return max(1, ((high or 0) - (low or 0) + 1) * ROWS_PER_SLICE // max(rows, ROWS_PER_SLICE))
+
+
+def time_slice(value: Column, low: int | None, width: int) -> Column:
+    """The number of the slice that a value lies in, counted from `low`."""
+    return F.floor((value - F.lit(low or 0)) / F.lit(width))
 
 
 def number_by_time(
@@ -59,7 +61,8 @@ def number_by_time(
     tie = F.when(F.col(time_col).isNull(), F.col(tie_col)).cast("long") if whole else F.lit(None).cast("long")
     timed = df.select(epoch_micros(df, time_col).alias("at"), tie.alias("tie"))
     seen = timed.agg(F.count("at"), F.min("at"), F.max("at"), F.count("tie"), F.min("tie"), F.max("tie")).first()
-    in_time, late = _even_slice(epoch_micros(df, time_col), seen[1], seen[2], seen[0]), _even_slice(tie, seen[4], seen[5], seen[3])
+    in_time = time_slice(epoch_micros(df, time_col), seen[1], slice_width(seen[1], seen[2], seen[0]))
+    late = time_slice(tie, seen[4], slice_width(seen[4], seen[5], seen[3]))
     # one column for group and slice, in which nulls are equal, so that counting, numbering and the join share a layout
     group = F.struct(*keys, in_time.alias("_nr_slice"), late.alias("_nr_late"))
     rows = df.withColumn("_nr_group", group)

@@ -64,7 +64,7 @@ def _complete_sink(path: str, shape: Callable[[DataFrame], DataFrame]) -> Callab
     return write
 
 
-def _source(data_dir: str) -> str:
+def readings_pattern(data_dir: str) -> str:
     """The table that batch jobs read, written as a file pattern.
 
     A stream takes a table that is one file, not a folder of files, only as a pattern.
@@ -80,7 +80,7 @@ def _paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
 def stream_clean_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean converted readings appended to a checkpointed Parquet sink; returns the sink's rows."""
     out, checkpoint = _paths(spark, "stream_clean_readings", data_dir)
-    stream = clean_stream(readings_stream(spark, _source(data_dir)))
+    stream = clean_stream(readings_stream(spark, readings_pattern(data_dir)))
     run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"), out)
     return spark.read.schema(stream.schema).parquet(out)
 
@@ -96,7 +96,7 @@ def station_counts(stream: DataFrame) -> DataFrame:
 def stream_station_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station counts kept in the checkpoint's state and rewritten after each batch."""
     out, checkpoint = _paths(spark, "stream_station_counts", data_dir)
-    counts = station_counts(readings_stream(spark, _source(data_dir)))
+    counts = station_counts(readings_stream(spark, readings_pattern(data_dir)))
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -137,7 +137,7 @@ def _stats_long(batch: DataFrame) -> DataFrame:
 def stream_station_feature_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """station_id, feature, n, mean, stddev maintained over the stream."""
     out, checkpoint = _paths(spark, "stream_station_feature_stats", data_dir)
-    stats = station_stats(readings_stream(spark, _source(data_dir)))
+    stats = station_stats(readings_stream(spark, readings_pattern(data_dir)))
     writer = (
         stats.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -181,7 +181,7 @@ def stream_cluster_assign_job(
     if stored is None:
         return spark.createDataFrame([], schema)
     scaler, model = stored
-    stream = readings_stream(spark, _source(data_dir))
+    stream = readings_stream(spark, readings_pattern(data_dir))
     rows = clean_stream(stream.where(F.col("station_id") == F.lit(station)))
     vectors = scaler.transform(rows.select("obs_id", "obs_ts", assemble(DEFAULT_FEATURES).alias("features")))
     labelled = model.nearest(vectors).select("obs_id", "obs_ts", "cluster_id", "sq_dist")
