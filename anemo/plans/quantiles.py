@@ -28,13 +28,17 @@ PROBABILITIES = (0.05, 0.5, 0.95)
 _KEYS = ("station_id", "measure", "day")
 
 
-def daily_summaries(df: DataFrame) -> DataFrame:
-    """station_id, measure, day, n, low, high and sketch of the usable values in `df`, speeds in miles per hour."""
+def daily_values(df: DataFrame) -> DataFrame:
+    """station_id, measure, day and value of every usable value in `df`, speeds in miles per hour."""
     rows = df.where("station_id IS NOT NULL AND obs_ts IS NOT NULL")
     rows = to_mph(rows.select("station_id", F.col("obs_ts").cast("date").alias("day"), *[usable(c).alias(c) for c in MEASURES]))
     values = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in MEASURES])).alias("v")
-    values = rows.select("station_id", "day", values).select("station_id", "v.measure", "day", "v.value").where("value IS NOT NULL")
-    return values.groupBy(*_KEYS).agg(
+    return rows.select("station_id", "day", values).select("station_id", "v.measure", "day", "v.value").where("value IS NOT NULL")
+
+
+def daily_summaries(df: DataFrame) -> DataFrame:
+    """station_id, measure, day, n, low, high and sketch of the usable values in `df`."""
+    return daily_values(df).groupBy(*_KEYS).agg(
         F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"),
         F.expr(f"kll_sketch_agg_double(value, {SKETCH_SIZE})").alias("sketch"),
     )
