@@ -53,7 +53,7 @@ def letter_triples(text: bytes) -> np.ndarray:
 
 
 def has_letter(text: bytes) -> bool:
-    return bool(re.search(rb"[A-Za-z]", text) or re.search(r"[^\W\d_]", text.decode("utf-8", "replace")))
+    return bool(re.search(rb"[A-Za-z]", text)) or any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
 def linear_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, epochs: int = 12) -> np.ndarray:
