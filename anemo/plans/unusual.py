@@ -46,7 +46,7 @@ def station_normals(rows: DataFrame) -> DataFrame:
     normal = rows.where(F.col("air_temp") != NO_TEMPERATURE)
     means = F.array(*[F.avg(c) for c in DEFAULT_FEATURES]).alias("means")
     covariances = F.array(*[F.covar_samp(DEFAULT_FEATURES[i], DEFAULT_FEATURES[j]) for i, j in PAIRS]).alias("covariances")
-    inverse = F.udf(inverse_covariance, "array<double>")  # called once for each station
+    inverse = F.udf(inverse_covariance, "array<double>", useArrow=False)  # called once for each station
     return normal.groupBy("station_id").agg(means, covariances).select("station_id", "means", inverse("covariances").alias("inverse"))
 
 
