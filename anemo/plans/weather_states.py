@@ -96,8 +96,8 @@ def choose_borders(costs: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np
 def smoothed_states(rows: DataFrame, k: int, stay: float) -> DataFrame:
     """station_id, position, obs_id, obs_ts, state, sq_dist of every row on its station's cheapest sequence.
 
-    `rows` has station_id, slice, obs_id, obs_ts and the squared distances to the k centers as d0, d1 and so on. Both
-    passes over the slices group the same rows alike, so Spark moves them once.
+    `rows` has station_id, slice, obs_id, obs_ts and the squared distances to the k centers as d0, d1 and so on. A
+    slice is held in one task.
     """
     change = change_costs(k, stay)
     distances = [f"d{j}" for j in range(k)]
