@@ -1,15 +1,21 @@
 """Text quality by perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character class from the three before it. There are 64 classes, so there are
-at most 64^4 grams, whatever the corpus holds: the finished model is one table of 67 MB, which every
-task can hold. Markup debris, shouting and symbol noise are improbable after any context and raise the
-perplexity of a document above that of trusted text in its language.
+The model predicts each byte from the four before it. Junk (repeated words, markup debris, symbol noise) holds byte
+sequences that running text of its language hardly ever has, and so is more perplexing than trusted text.
+
+The model is a table that grows with the trusted text. Its most frequent rows, a fixed number, go to all tasks, and so
+does a bitmap of fixed size that tells which other rows there may be. What a document has of those is counted within the
+document and joined with the table, shard by shard. For that, the log probability of a byte is written as a sum over all orders n:
+
+    log(1/256) + sum of gain(gram of length n) + sum of opening(context of length n - 1)
+
+where a gram or context that trusted text doesn't have adds 0. A document is then the sum of its counts times values.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,49 +25,60 @@ from pyspark.sql import functions as F
 from anemo.llm.common import binary_values, cut_lineage
 from anemo.session import broadcast_if_small
 
-CLASSES, BITS, ORDER = 64, 6, 4
-# A document may be as perplexing as this share of the trusted documents in its language, and a quarter more.
+ORDER = 5
+# Rows of the model that are sent to all tasks, 16 bytes each. The number changes speed only.
+FREQUENT = 1 << 20
+# Bits of the map of rows, a prime number. More rows than that only cost speed.
+PLACES = 134_217_689
+BITS_A_ROW = 1 << 15  # as Spark's bitmap functions split a map
+# A document may be as perplexing as this share of the trusted documents in its language.
 QUANTILE = 0.99
-MARGIN = 1.25
-# Characters counted at a time; bounds the memory that long texts take.
-CHARACTERS_AT_A_TIME = 1 << 23
+# One in so many trusted documents is kept from the model, which would find it too easy, and used for the limits.
+JUDGED = 5
+# Bytes of text worked on at a time; bounds the memory that long texts take.
+BYTES_AT_A_TIME = 1 << 21
 
+# What a row of the model holds; the number stands before the length and the bytes in its key.
+GAIN, OPENING, WHOLE = 0, 1, 2
+BASE = float(np.log(1 / 256))
 
-def character_classes() -> np.ndarray:
-    """The class of each byte: small letters each have their own, rarer characters share one."""
-    table = np.zeros(256, np.uint32)
-    table[list(range(128, 192))] = 40 + np.arange(64) % 16  # bytes inside a character
-    table[list(range(192, 256))] = 56 + np.arange(64) % 8  # bytes that begin one
-    groups = [*string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\t\n\r\x0b\x0c", ".", ",", "'\"`", "-_", "?!", ":;", "()[]{}<>"]
-    for number, group in enumerate(groups, 1):
-        table[list(group.encode())] = number
-    return table
 
+def key_start(kind: int, length: int) -> int:
+    """What is added to the bytes of a gram or context, read as a number, to make its key."""
+    return (kind * 8 + length) << 8 * ORDER
 
-_TABLE = character_classes()
 
-
-def grams(text: bytes) -> np.ndarray:
-    """The four-class grams of a text, one ending at each byte; class 0 stands before the start."""
-    codes = np.concatenate([np.zeros(ORDER - 1, np.uint32), _TABLE[np.frombuffer(text, np.uint8)]])
-    return codes[:-3] << np.uint32(18) | codes[1:-2] << np.uint32(12) | codes[2:-1] << np.uint32(6) | codes[3:]
+def pieces(text: bytes) -> Iterator[np.ndarray]:
+    """The five-byte grams of a text as numbers, one ending at each byte; zeros stand before the start."""
+    padded = bytes(ORDER - 1) + text
+    for at in range(0, len(text), BYTES_AT_A_TIME):
+        part = np.frombuffer(padded[at : at + BYTES_AT_A_TIME + ORDER - 1], np.uint8).astype(np.int64)
+        n = len(part) - ORDER + 1
+        yield reduce(lambda gram, i: gram << 8 | part[i : i + n], range(1, ORDER), part[:n])
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
-    """How often each gram occurs in the column `text`: gram, count."""
+    """How often each five-byte gram occurs in the column `text`: gram, count."""
+
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        gram, count = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(gram), pa.array(count.astype(np.int64))], ["gram", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        waiting = 0
         for batch in batches:
-            held: list[np.ndarray] = []
-            values = binary_values(batch.column("text"))
-            for i, text in enumerate(values):
-                held.append(grams(text))
-                if i == len(values) - 1 or sum(map(len, held)) > CHARACTERS_AT_A_TIME:
-                    gram, count = np.unique(np.concatenate(held), return_counts=True)
-                    held = []
-                    yield pa.RecordBatch.from_arrays([pa.array(gram.astype(np.int32)), pa.array(count.astype(np.int64))], ["gram", "count"])
+            for text in binary_values(batch.column("text")):
+                for part in pieces(text):
+                    held.append(part)
+                    waiting += len(part)
+                    if waiting > BYTES_AT_A_TIME:
+                        yield summed(held)
+                        held, waiting = [], 0
+        if held:
+            yield summed(held)
 
-    return texts.select("text").mapInArrow(run, "gram int, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    return texts.select("text").mapInArrow(run, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 def discounts(times: dict[int, int]) -> tuple[float, float, float]:
@@ -73,79 +90,140 @@ def discounts(times: dict[int, int]) -> tuple[float, float, float]:
     return tuple(min(k - 0.01, max(0.01, k - (k + 1) * y * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
 
 
-def order_tables(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The discounted share of each gram in its context, and the share that each context gives to the shorter one.
+def train_model(texts: DataFrame) -> DataFrame:
+    """The model of the column `text`: key, value, count (how often the row was of use in the training text).
 
-    Gram counts are joined with the totals of their contexts. Returns grams, shares, and the
-    given-up share by context, which is 1 for a context never seen.
-    """
-    few = counts.where("count <= 4").groupBy("count").agg(F.count("*").alias("n")).collect()
-    off = discounts({r["count"]: r["n"] for r in few})
-    taken: Column = F.when(F.col("count") == 1, off[0]).when(F.col("count") == 2, off[1]).otherwise(off[2])
-    rows = counts.select("gram", "count", F.shiftright("gram", BITS).alias("context"), taken.alias("taken"))
-    totals = rows.groupBy("context").agg(F.sum("count").alias("total"), F.sum("taken").alias("given"))
-    shares = rows.join(totals, "context").select("gram", ((F.col("count") - F.col("taken")) / F.col("total")).cast("float").alias("share"))
-    found = shares.toArrow()
-    left = totals.select("context", (F.col("given") / F.col("total")).alias("given")).toArrow()
-    given = np.ones(CLASSES ** (ORDER - 1), np.float32)
-    given[left.column("context").to_numpy()] = left.column("given").to_numpy()
-    return found.column("gram").to_numpy(), found.column("share").to_numpy(), given
-
-
-def train_model(texts: DataFrame) -> np.ndarray:
-    """Natural log probability of the last class of every possible gram, as 64^4 numbers of 4 bytes.
-
-    The longest grams are counted as they occur; shorter ones by how many different classes stand before
-    them. The shortest share out what is left evenly. Without any text, all classes are equally likely.
+    The longest grams are counted as they occur, shorter ones by how many different bytes stand before them. Each order
+    shares what its discounts leave by the next shorter one, and the shortest by an even chance of all bytes.
     """
     counts = [cut_lineage(gram_counts(texts))]
     for order in range(ORDER - 1, 0, -1):
-        tail = F.col("gram").bitwiseAND(F.lit(CLASSES**order - 1)).alias("gram")
-        counts.append(counts[-1].select(tail).groupBy("gram").agg(F.count("*").alias("count")))
-    chances = np.full(1, 1 / CLASSES, np.float32)
+        shorter = F.col("gram").bitwiseAND(F.lit(256**order - 1)).alias("gram")
+        counts.append(counts[-1].select(shorter).groupBy("gram").agg(F.count("*").alias("count")))
+    rows, below = [], None
     for order, table in enumerate(reversed(counts), 1):
-        gram, share, given = order_tables(table)
-        contexts = CLASSES ** (order - 1)
-        shorter = chances.reshape(-1, CLASSES) if order > 1 else np.full((1, CLASSES), chances[0])
-        # a context's shorter form drops its first class, so the shorter table repeats for each first class
-        chances = (given[:contexts].reshape(-1, len(shorter), 1) * shorter).ravel()
-        chances[gram] += share
-    return np.log(chances)
-
-
-def perplexities(documents: DataFrame, model: np.ndarray) -> DataFrame:
-    """doc_id and the perplexity per character of every whole text; null for a null or empty one."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def perplexity(text: bytes) -> float | None:
-        total = 0.0
-        for at in range(0, len(text), CHARACTERS_AT_A_TIME):
-            before = text[max(0, at - ORDER + 1) : at]
-            total += float(shared.value[grams(before + text[at : at + CHARACTERS_AT_A_TIME])[len(before) :]].sum(dtype=np.float64))
-        return float(np.exp(-total / len(text))) if text else None
+        few = table.where("count <= 4").groupBy("count").agg(F.count("*").alias("n")).collect()
+        off = discounts({r["count"]: r["n"] for r in few})
+        taken: Column = F.when(F.col("count") == 1, off[0]).when(F.col("count") == 2, off[1]).otherwise(off[2])
+        grams = table.select("gram", "count", taken.alias("taken"), F.shiftright("gram", 8).alias("context"))
+        contexts = grams.groupBy("context").agg(F.sum("count").alias("total"), (F.sum("taken") / F.sum("count")).alias("open"))
+        grams = grams.join(contexts, "context").withColumn("tail", F.col("gram").bitwiseAND(F.lit(256 ** (order - 1) - 1)))
+        grams = grams.withColumn("low", F.lit(1 / 256)) if below is None else grams.join(below, "tail")
+        chance = (F.col("count") - F.col("taken")) / F.col("total") + F.col("open") * F.col("low")
+        grams = cut_lineage(grams.select("gram", "count", "open", "low", chance.alias("chance")))
+        below = grams.select(F.col("gram").alias("tail"), F.col("chance").alias("low"))
+        gain = F.ln("chance") - F.ln("open") - F.ln("low")
+        rows.append(grams.select((F.col("gram") + key_start(GAIN, order)).alias("key"), gain.alias("value"), "count"))
+        rows.append(contexts.select((F.col("context") + key_start(OPENING, order - 1)).alias("key"), F.ln("open").alias("value"), F.col("total").alias("count")))
+    rows.append(grams.select((F.col("gram") + key_start(WHOLE, ORDER)).alias("key"), F.ln("chance").alias("value"), "count"))
+    return cut_lineage(reduce(DataFrame.unionByName, rows))
+
+
+def map_of_rows(model: DataFrame) -> np.ndarray:
+    """One bit for each remainder of a key by PLACES, set where the model has such a key; 16 MB."""
+    place = F.col("key") % PLACES + 1
+    parts = model.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((PLACES // BITS_A_ROW + 1, BITS_A_ROW // 8), np.uint8)
+    for row in parts.toLocalIterator():
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def perplexities(documents: DataFrame, model: DataFrame) -> DataFrame:
+    """doc_id, lang and the perplexity per byte of every whole text; null for a null or empty one."""
+    # the gain of a longest gram is only asked for where its whole chance isn't at hand
+    useful = model.where(~F.col("key").between(key_start(GAIN, ORDER), key_start(GAIN, ORDER + 1) - 1))
+    top = useful.orderBy(F.desc("count"), "key").limit(FREQUENT).select("key", "value").orderBy("key").toArrow()
+    context = documents.sparkSession.sparkContext
+    at_hand = context.broadcast((top.column("key").to_numpy(), top.column("value").to_numpy()))
+    row_map = context.broadcast(map_of_rows(model))
+
+    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known, values = at_hand.value
+        if not len(known):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        found = known[place] == keys
+        return found, np.where(found, values[place], 0.0)
+
+    def in_model(keys: np.ndarray) -> np.ndarray:
+        """False where the model surely lacks a key."""
+        place = keys % PLACES
+        return (row_map.value[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+    def weigh(grams: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The part of the log probability that is at hand, and the keys and counts of what is to be joined."""
+        grams, times = np.unique(grams, return_counts=True)
+        found, values = look_up(grams + key_start(WHOLE, ORDER))
+        at_once = (values * times).sum()
+        rare, times = grams[~found], times[~found].astype(np.float64)
+        if not len(rare):
+            return at_once, rare, times
+        keys = [(rare & 256**n - 1) + key_start(GAIN, n) for n in range(1, ORDER + 1)]
+        keys += [(rare >> 8 & 256**n - 1) + key_start(OPENING, n) for n in range(ORDER)]
+        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(place, np.tile(times, 2 * ORDER), len(keys))
+        had, parts = look_up(keys)
+        asked_for = ~had
+        asked_for[asked_for] = in_model(keys[asked_for])
+        return at_once + BASE * times.sum() + (counts * parts).sum(), keys[asked_for], counts[asked_for]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [perplexity(t) for t in binary_values(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(found, pa.float64())], ["doc_id", "lang", "perplexity"])
-
-    return documents.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(run, "doc_id long, lang string, perplexity double")
-
-
-def rate_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
+            owners, held, own, waiting = [], [], [], 0
+            ids = (batch.column(c).to_pylist() for c in ("row", "doc_id", "lang"))
+            for row, doc_id, lang, text in zip(*ids, binary_values(batch.column("text")), strict=True):
+                total = 0.0
+                for part in pieces(text):
+                    known, keys, counts = weigh(part)
+                    total += known
+                    owners.append(np.full(len(keys), row))
+                    held.append((keys, counts))
+                    waiting += len(keys)
+                    if waiting > BYTES_AT_A_TIME:
+                        yield asked(owners, held)
+                        owners, held, waiting = [], [], 0
+                own.append({"doc_id": doc_id, "lang": lang, "bytes": len(text), "known": total})
+            if owners:
+                yield asked(owners, held)
+            # keys of their own, which the model doesn't have, spread these rows over the shards
+            rows = batch.column("row").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(-1 - rows), pa.array(np.zeros(len(rows))), pa.array(own, document)], names)
+
+    def asked(owners: list[np.ndarray], held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        columns = [np.concatenate(owners), *map(np.concatenate, zip(*held, strict=True))]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(columns[0]), document)], names)
+
+    names = ["row", "key", "times", "document"]
+    document = pa.struct([("doc_id", pa.int64()), ("lang", pa.string()), ("bytes", pa.int64()), ("known", pa.float64())])
+    schema = "row long, key long, times double, document struct<doc_id: long, lang: string, bytes: long, known: double>"
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "lang", "text").mapInArrow(run, schema)
+    joined = rows.join(model.select("key", "value"), "key", "left").where("value IS NOT NULL OR document IS NOT NULL")
+    sums = joined.groupBy("row").agg(F.sum(F.col("times") * F.col("value")).alias("joined"), F.max("document").alias("document"))
+    total = F.col("document.known") + F.coalesce("joined", F.lit(0.0))
+    perplexity = F.when(F.col("document.bytes") > 0, F.exp(-total / F.col("document.bytes")))
+    return sums.select("document.doc_id", "document.lang", perplexity.alias("perplexity"))
+
+
+def rate_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """Which documents read like the trusted ones, whose ids `trusted` lists (doc_id).
 
-    Returns doc_id, lang, perplexity, threshold and kept. The threshold is `margin` times the given
-    quantile of the trusted documents' perplexities in their language (a null language is one of its own); a
-    language without trusted documents takes that over all of them. A null or empty text has no
-    perplexity and isn't kept. With no trusted document at all, every other text is kept.
+    Returns doc_id, lang, perplexity, threshold and kept, one row for each row of `documents`, repeated ones too. The
+    threshold is the given quantile of perplexity in the document's language (a null language is one of its own), over
+    trusted documents that the model was not trained on; a language without any takes that over all of them. A null or
+    empty text has no perplexity and isn't kept. With no trusted document at all, every other text is kept.
     """
-    ids = cut_lineage(trusted.select("doc_id").distinct())
-    ids = broadcast_if_small(ids, 16)  # else every text is shuffled to find the trusted ones
-    model = train_model(documents.join(ids, "doc_id", "left_semi"))
+    judged = F.pmod(F.xxhash64("doc_id"), F.lit(JUDGED)) == 0
+    ids = cut_lineage(trusted.select("doc_id").distinct().withColumn("judged", judged))
+    if ids.where("judged").isEmpty() or ids.where("NOT judged").isEmpty():  # too few to keep some apart
+        learned = known = ids
+    else:
+        learned, known = ids.where("NOT judged"), ids.where("judged")
+    # else every text is shuffled to find the trusted ones
+    model = train_model(documents.join(broadcast_if_small(learned, 16), "doc_id", "left_semi"))
     scored = cut_lineage(perplexities(documents, model))
-    known = scored.join(ids, "doc_id", "left_semi")
-    limit = margin * F.percentile_approx("perplexity", quantile, 10_000)
+    known = scored.join(broadcast_if_small(known, 16), "doc_id", "left_semi")
+    limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = known.agg(limit).first()[0]
     limits = known.groupBy(F.col("lang").alias("of")).agg(limit.alias("own"))
     threshold = F.coalesce("own", F.lit(overall if overall is not None else float("inf"))).alias("threshold")
