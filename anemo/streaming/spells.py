@@ -107,9 +107,9 @@ def stream_weather_spells_job(
     base = output_path(spark, "stream_weather_spells", data_key(data_dir), f"k{k}-silence{micros}")
     models = station_models(spark, data_dir, k, models_path=f"{base}/models")
     stream = readings_stream(spark, source or readings_pattern(data_dir), max_files_per_trigger)
-    labels = with_labels(clean_stream(stream).where("obs_ts IS NOT NULL"), models, k=k)
+    labels = with_labels(clean_stream(stream).where("obs_ts IS NOT NULL"), models, k=k, labelled_only=True)
     at = epoch_micros(labels, "obs_ts")
-    labels = labels.where("cluster_id IS NOT NULL").select("station_id", F.floor(at / SLICE).alias("slice"), at.alias("at"), "obs_id", "cluster_id")
+    labels = labels.select("station_id", F.floor(at / SLICE).alias("slice"), at.alias("at"), "obs_id", "cluster_id")
     runs = labels.groupBy("station_id", "slice").applyInPandasWithState(
         partial(slice_runs, silence=micros), RUN_SCHEMA, "labels binary", "update", GroupStateTimeout.NoTimeout
     )
