@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from anemo.functions.vectors import squared_distance
 from anemo.operators.kmeans import ClusterModel
+from anemo.operators.vector_blocks import VectorBlocks, cluster_sums, nearest_by_model, pieces, vector_blocks
 from anemo.plans.clustering import fixed_start_model
 from anemo.plans.every_station import fixed_start_by_group, scaled_vectors_by_station
 from anemo.schema import DEFAULT_FEATURES, DEFAULT_ITERATIONS
-from anemo.session import broadcast_if_small, data_key, materialize, output_path
+from anemo.session import data_key, materialize, output_path
 from anemo.sources.tables import readings
 from anemo.sources.versions import write_next
 
@@ -47,7 +50,25 @@ def network_weather_clusters_job(
     return station_shares(vectors.select("station_id", "features"), model)
 
 
-def silhouettes(vectors: DataFrame, model: ClusterModel) -> DataFrame:
+def _scores(points: np.ndarray, centers: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Silhouette of each vector; `parts` has each cluster's size, variance and mean."""
+    label = nearest_by_model(points, centers[None])[0][0]
+    held = np.flatnonzero(parts[:, 0])
+    n, variance, means = parts[held, 0, None], parts[held, 1, None], parts[held, 2:]
+    distance = np.zeros((len(held), points.shape[1]))
+    for x, mean in zip(points, means.T):
+        distance += (x - mean[:, None]) ** 2
+    distance += variance
+    own = held[:, None] == label
+    size = np.broadcast_to(n, own.shape).T[own.T]
+    # A vector is no neighbour of its own: the mean is over the n - 1 others.
+    a = distance.T[own.T] * size / np.maximum(size - 1, 1)
+    b = np.where(own, np.inf, distance).min(axis=0)
+    widest = np.maximum(a, b)
+    return np.where((size > 1) & (widest != 0), (b - a) / np.where(widest == 0, 1, widest), 0.0)
+
+
+def silhouettes(vectors: DataFrame | VectorBlocks, model: ClusterModel) -> DataFrame:
     """Model keys, clusters, silhouette: how well the clusters of each model separate.
 
     The mean squared distance from a vector to the vectors of a cluster is its
@@ -55,40 +76,48 @@ def silhouettes(vectors: DataFrame, model: ClusterModel) -> DataFrame:
     formed. Models with fewer than two clusters that hold vectors have no row.
     """
     keys = list(model.keys)
-    labelled = model.nearest(vectors).select(*keys, "features", "cluster_id")
-    mean = F.array(*[F.avg(F.get("features", i)) for i in range(DIM)])
-    squares = F.avg(squared_distance(F.col("features"), F.array(*[F.lit(0.0)] * DIM), DIM))
-    parts = labelled.groupBy(*keys, "cluster_id").agg(F.count(F.lit(1)).alias("n"), mean.alias("mean"), squares.alias("sq"))
-    variance = F.greatest(F.lit(0.0), F.col("sq") - squared_distance(F.col("mean"), F.array(*[F.lit(0.0)] * DIM), DIM))
-    packed = parts.groupBy(*keys).agg(F.collect_list(F.struct("cluster_id", "n", "mean", variance.alias("var"))).alias("_parts"))
-    packed = materialize(packed.where(F.size("_parts") > 1))
-    packed = broadcast_if_small(packed, row_bytes=model.max_k * (8 * DIM + 64) + 64)
-    spread = F.transform(
-        "_parts",
-        lambda c: F.struct(
-            c["cluster_id"].alias("cluster_id"), c["n"].alias("n"),
-            (squared_distance(F.col("features"), c["mean"], DIM) + c["var"]).alias("d"),
-        ),
-    )
-    rows = labelled.join(packed, keys).select(*keys, "cluster_id", F.size("_parts").alias("clusters"), spread.alias("_d"))
-    own = F.filter("_d", lambda c: c["cluster_id"] == F.col("cluster_id"))[0]
-    others = F.filter("_d", lambda c: c["cluster_id"] != F.col("cluster_id"))
-    rows = rows.select(*keys, "clusters", own.alias("_own"), F.array_min(F.transform(others, lambda c: c["d"])).alias("_b"))
-    # A vector is no neighbour of its own: the mean is over the n - 1 others.
-    a = F.col("_own.d") * F.col("_own.n") / (F.col("_own.n") - 1)
-    rows = rows.withColumn("_a", F.when(F.col("_own.n") > 1, a))
-    widest = F.greatest("_a", "_b")
-    score = F.when(F.col("_a").isNull() | (widest == 0), 0.0).otherwise((F.col("_b") - F.col("_a")) / widest)
-    return rows.groupBy(*keys, "clusters").agg(F.avg(score).alias("silhouette"))
+    ids: dict[tuple, list] = {}
+    for r in model.centers.select(*keys, "cluster_id", "center").collect():
+        ids.setdefault(tuple(r[k] for k in keys), []).append((r["cluster_id"], r["center"]))
+    centers = {key: np.array([c for _, c in sorted(cs)], dtype=float) for key, cs in ids.items()}
+    packed = isinstance(vectors, VectorBlocks)
+    with nullcontext(vectors) if packed else vector_blocks(vectors, model.join_keys, model.dim) as blocks:
+        groups: dict[tuple, list[tuple]] = {}
+        clusters = []
+        for key, sums in cluster_sums(blocks, centers, keys).items():
+            n = np.maximum(sums[:, :1], 1)
+            means = sums[:, 2:] / n
+            variance = np.maximum(0.0, sums[:, 1:2] / n - ((means - centers[key]) ** 2).sum(axis=1, keepdims=True))
+            filled = int((sums[:, 0] > 0).sum())
+            if filled > 1:
+                parts = np.concatenate([sums[:, :1], variance, means], axis=1)
+                group = tuple(key[keys.index(k)] for k in blocks.keys)
+                groups.setdefault(group, []).append((len(clusters), centers[key], parts))
+                clusters.append((len(clusters), *key, filled))
+
+        def measure(found: Iterator[tuple]) -> Iterator[dict]:
+            total = np.zeros((len(clusters), 2))
+            for group, points, _ in found:
+                for number, its_centers, parts in groups.get(group, ()):
+                    for rows, _ in pieces(points, 1):
+                        total[number] += _scores(points[:, rows], its_centers, parts).sum(), points[:, rows].shape[1]
+            seen = np.flatnonzero(total[:, 1])
+            yield {"model": seen.astype("int32"), "score": total[seen, 0], "vectors": total[seen, 1]}
+
+        sums = blocks.scan(measure, "model int, score double, vectors double").groupBy("model")
+        scored = materialize(sums.agg((F.sum("score") / F.sum("vectors")).alias("silhouette")))
+    schema = T.StructType([T.StructField("model", T.IntegerType()), *[model.centers.schema[k] for k in keys], T.StructField("clusters", T.IntegerType())])
+    return scored.join(F.broadcast(model.centers.sparkSession.createDataFrame(clusters, schema)), "model").select(*keys, "clusters", "silhouette")
 
 
 def station_best_k_job(spark: SparkSession, data_dir: str, ks: Sequence[int] = tuple(range(2, 9))) -> DataFrame:
     """station_id, k, clusters, silhouette, best: each station's number of clusters by silhouette."""
     vectors, _ = scaled_vectors_by_station(readings(spark, data_dir))
-    model = fixed_start_by_group(vectors, ["station_id"], ks)
-    if model is None:
-        return spark.createDataFrame([], "station_id int, k int, clusters int, silhouette double, best boolean")
-    scored = silhouettes(vectors.select("station_id", "features"), model)
+    with vector_blocks(vectors, ["station_id"], DIM) as blocks:
+        model = fixed_start_by_group(vectors, ["station_id"], ks, blocks=blocks)
+        if model is None:
+            return spark.createDataFrame([], "station_id int, k int, clusters int, silhouette double, best boolean")
+        scored = silhouettes(blocks, model)
     station = Window.partitionBy("station_id")
     close = F.col("silhouette") >= F.max("silhouette").over(station) - SILHOUETTE_TOLERANCE
     scored = scored.withColumn("_close", close)
