@@ -252,10 +252,10 @@ def kmeans_sweep_fixed_start_job(
 
     sv = station_vectors(readings(spark, data_dir), station)
     vectors = sv.vectors.select(F.lit(station).alias("station_id"), "obs_id", "obs_ts", "features")
-    model = fixed_start_by_group(vectors, ["station_id"], ks, iterations)
+    model = fixed_start_by_group(vectors, ["station_id"], ks, iterations, measure=True)
     if model is None:
         return _empty(spark, "k int, clusters int, cost double")
-    return model.clusters(vectors).groupBy("k").agg(
+    return model.trained.groupBy("k").agg(
         F.count(F.lit(1)).cast("int").alias("clusters"), F.sum("cost").alias("cost")
     )
 
