@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from anemo.operators.kmeans import ClusterModel
 from anemo.operators.vector_blocks import VectorBlocks, cluster_sums, nearest_by_model, pieces, vector_blocks
-from anemo.plans.clustering import fixed_start_model
 from anemo.plans.every_station import fixed_start_by_group, scaled_vectors_by_station
 from anemo.schema import DEFAULT_FEATURES, DEFAULT_ITERATIONS
 from anemo.session import data_key, materialize, output_path
@@ -43,9 +42,10 @@ def network_weather_clusters_job(
     The centers (cluster_id, center) are stored as a table at `centers_path`.
     """
     vectors, _ = scaled_vectors_by_station(readings(spark, data_dir))
-    model = fixed_start_model(vectors, k, iterations)
+    model = fixed_start_by_group(vectors.withColumn("network", F.lit(0)), ["network"], [k], iterations)
     if model is None:
         return spark.createDataFrame([], "station_id int, cluster_id int, size bigint, share double")
+    model = ClusterModel(model.centers.select("cluster_id", "center"), (), DIM, k)
     write_next(model.centers, centers_path or output_path(spark, "network_centers", data_key(data_dir)))
     return station_shares(vectors.select("station_id", "features"), model)
 
