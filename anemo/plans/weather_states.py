@@ -4,8 +4,9 @@ A station's states are the centers of its clustering. A sequence costs half the
 its state's center, and more for a change of state than for staying. The cheapest sequence of a whole station depends
 on all its readings, but a station may hold a large share of the table. So stations are cut into time slices:
 
-1. Each slice tells what the best way through it costs, for every state before it and every state at its end.
-2. One small row for each slice is enough to choose the states at all slice borders of a station.
+1. Each slice is cut into pieces, and tells what the best way through each piece costs, for every state before it and
+   every state at its end.
+2. One small row for each piece is enough to choose the states at all borders of a station.
 3. Each slice then fills in its own states between the borders.
 """
 
@@ -27,9 +28,11 @@ from anemo.sources.tables import readings
 DIM = len(DEFAULT_FEATURES)
 # Totals this close count as equal, and the lower state wins.
 TOLERANCE = 1e-9
+# Readings in a piece of a slice. All pieces of a slice are followed step by step together.
+PIECE_ROWS = 128
 
-BORDER_SCHEMA = "station_id int, slice bigint, readings bigint, costs array<double>, ranks array<int>"
-CHOICE_SCHEMA = "station_id int, slice bigint, before int, last int, offset bigint"
+BORDER_SCHEMA = "station_id int, slice bigint, piece int, readings bigint, costs array<double>, ranks array<int>"
+CHOICE_SCHEMA = "station_id int, slice bigint, piece int, before int, last int, offset bigint"
 STATE_SCHEMA = "station_id int, position bigint, obs_id bigint, obs_ts timestamp_ntz, state int, sq_dist double"
 
 
@@ -43,9 +46,20 @@ def change_costs(k: int, stay: float) -> np.ndarray:
     return costs
 
 
-def lowest(totals: np.ndarray) -> np.ndarray:
-    """Along the second axis, the first position whose total is the least or as good as equal to it."""
-    return (totals <= totals.min(axis=1, keepdims=True) + TOLERANCE).argmax(axis=1)
+def lowest_onward(change: np.ndarray, onward: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least total of a change to a state and the way onward from it, and the first state with that total or as good as equal.
+
+    `change` is pieces (or 1) x from x to, `onward` is pieces x to x last; the results are pieces x from x last.
+    """
+    totals = [change[:, :, j, None] + onward[:, None, j] for j in range(onward.shape[1])]
+    least = totals[0]
+    for total in totals[1:]:
+        least = np.minimum(least, total)
+    state = np.zeros(least.shape, np.uint16)
+    for j in range(len(totals) - 1, 0, -1):
+        np.putmask(state, totals[j] <= least + TOLERANCE, j)
+    np.putmask(state, totals[0] <= least + TOLERANCE, 0)
+    return least, state
 
 
 def ways_through(own: np.ndarray, change: np.ndarray, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,22 +69,26 @@ def ways_through(own: np.ndarray, change: np.ndarray, before: np.ndarray, last:
     state in `before` that may precede the first reading and every state in `last` that the last one may have. Of equal
     ways, that with the lower state where they first differ is taken.
     """
-    n, k = own.shape
-    onward = np.where(np.arange(k)[:, None] == last, own[-1][:, None], np.inf)  # from each state to each last one
-    onward -= onward.min()
-    following = np.zeros((n, k, len(last)), np.uint16)
+    costs, states = ways_through_pieces(own[:, None], change, before[None], last[None])
+    return costs[0], states[:, 0]
+
+
+def ways_through_pieces(own: np.ndarray, change: np.ndarray, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`ways_through` for many pieces of the same length at once, which are the second axis of `own` and the first of the others."""
+    n, pieces, k = own.shape
+    onward = np.where(np.arange(k)[:, None] == last[:, None], own[-1][:, :, None], np.inf)  # from each state to each last one
+    onward -= onward.min(axis=(1, 2), keepdims=True)
+    following = np.zeros((n, pieces, k, last.shape[1]), np.uint16)
     for i in range(n - 1, 0, -1):
-        totals = change[:k, :, None] + onward
-        following[i] = lowest(totals)
-        onward = totals.min(axis=1) + own[i - 1][:, None]
-        onward -= onward.min()
-    totals = change[before][:, :, None] + onward
-    states = np.zeros((n, len(before), len(last)), np.uint16)
-    states[0] = lowest(totals)
-    ends = np.arange(len(last))
+        least, following[i] = lowest_onward(change[None, :k], onward)
+        onward = least + own[i - 1][:, :, None]
+        onward -= onward.min(axis=(1, 2), keepdims=True)
+    states = np.zeros((n, pieces, before.shape[1], last.shape[1]), np.uint16)
+    costs, states[0] = lowest_onward(change[before], onward)
+    piece, ends = np.arange(pieces)[:, None, None], np.arange(last.shape[1])
     for i in range(1, n):
-        states[i] = following[i][states[i - 1], ends]
-    return totals.min(axis=1), states
+        states[i] = following[i][piece, states[i - 1], ends]
+    return costs, states
 
 
 def choose_borders(costs: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,38 +111,61 @@ def choose_borders(costs: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np
     return before, last
 
 
+def in_pieces(own: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Readings cut into pieces of about PIECE_ROWS: (number of the first piece, readings x pieces x states).
+
+    Readings left over are a piece by themselves, with fewer of them than there are other pieces.
+    """
+    whole = max(1, len(own) // PIECE_ROWS)
+    length = len(own) // whole
+    full, rest = own[: whole * length], own[whole * length :]
+    parts = [(0, full.reshape(whole, length, own.shape[1]).swapaxes(0, 1)), (whole, rest[:, None])]
+    return [(number, np.ascontiguousarray(part)) for number, part in parts if part.size]
+
+
 def smoothed_states(rows: DataFrame, k: int, stay: float) -> DataFrame:
     """station_id, position, obs_id, obs_ts, state, sq_dist of every row on its station's cheapest sequence.
 
     `rows` has station_id, slice, obs_id, obs_ts and the squared distances to the k centers as d0, d1 and so on. A
-    slice is held in one task.
+    slice is held in one task, which follows all its pieces at once.
     """
     change = change_costs(k, stay)
     distances = [f"d{j}" for j in range(k)]
 
     def borders(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         own = part.sort_values(["obs_ts", "obs_id"])[distances].to_numpy(float) / 2
-        costs, states = ways_through(own, change, np.arange(k + 1), np.arange(k))
-        ranks = np.zeros((k + 1, k), int)
-        for b in range(k + 1):
-            ways = [states[:, b, e].astype(">u2").tobytes() for e in range(k)]
-            ranks[b, sorted(range(k), key=ways.__getitem__)] = np.arange(k)
-        return pd.DataFrame({"station_id": key[0], "slice": key[1], "readings": len(part), "costs": [costs.ravel()], "ranks": [ranks.ravel()]})
-
-    def choices(key: tuple, slices: pd.DataFrame) -> pd.DataFrame:
-        slices = slices.sort_values("slice")
-        costs, ranks = (np.stack(slices[c].to_list()).reshape(-1, k + 1, k) for c in ("costs", "ranks"))
+        found = []
+        for number, pieces in in_pieces(own):
+            n = pieces.shape[1]
+            costs, states = ways_through_pieces(pieces, change, np.tile(np.arange(k + 1), (n, 1)), np.tile(np.arange(k), (n, 1)))
+            ways = np.ascontiguousarray(states.astype(">u2").transpose(1, 2, 3, 0))
+            ranks = np.zeros((n, k + 1, k), int)
+            for p, b in np.ndindex(n, k + 1):
+                ranks[p, b, sorted(range(k), key=[w.tobytes() for w in ways[p, b]].__getitem__)] = np.arange(k)
+            found += [
+                {"station_id": key[0], "slice": key[1], "piece": number + p, "readings": len(pieces), "costs": costs[p].ravel(), "ranks": ranks[p].ravel()}
+                for p in range(n)
+            ]
+        return pd.DataFrame(found)
+
+    def choices(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+        pieces = pieces.sort_values(["slice", "piece"])
+        costs, ranks = (np.stack(pieces[c].to_list()).reshape(-1, k + 1, k) for c in ("costs", "ranks"))
         before, last = choose_borders(costs, ranks)
-        offset = slices["readings"].cumsum() - slices["readings"]
-        return pd.DataFrame({"station_id": key[0], "slice": slices["slice"], "before": before, "last": last, "offset": offset})
+        offset = pieces["readings"].cumsum() - pieces["readings"]
+        return pieces[["station_id", "slice", "piece"]].assign(before=before, last=last, offset=offset)
 
     def fill(part: pd.DataFrame, choice: pd.DataFrame) -> pd.DataFrame:
-        part, chosen = part.sort_values(["obs_ts", "obs_id"]), choice.iloc[0]
+        part, choice = part.sort_values(["obs_ts", "obs_id"]), choice.sort_values("piece")
         squares = part[distances].to_numpy(float)
-        _, states = ways_through(squares / 2, change, np.array([chosen["before"]]), np.array([chosen["last"]]))
-        state, place = states[:, 0, 0].astype(int), np.arange(len(part))
+        state = []
+        for number, pieces in in_pieces(squares / 2):
+            chosen = choice.iloc[number : number + pieces.shape[1]]
+            _, states = ways_through_pieces(pieces, change, chosen[["before"]].to_numpy(), chosen[["last"]].to_numpy())
+            state.append(states[:, :, 0, 0].T.ravel())
+        state, place = np.concatenate(state).astype(int), np.arange(len(part))
         return part[["station_id", "obs_id", "obs_ts"]].assign(
-            position=chosen["offset"] + 1 + place, state=state, sq_dist=squares[place, state]
+            position=choice["offset"].iloc[0] + 1 + place, state=state, sq_dist=squares[place, state]
         )
 
     by_slice = rows.groupBy("station_id", "slice")
@@ -147,9 +188,11 @@ def weather_states_smoothed_job(spark: SparkSession, data_dir: str, k: int = 4,
     centers = broadcast_if_small(centers, row_bytes=k * (8 * DIM + 32) + 64)
     timed = scaled.where("obs_ts IS NOT NULL")
     at = epoch_micros(timed, "obs_ts")
-    low, high, n = timed.agg(F.min(at), F.max(at), F.count(at)).first()
+    stations = timed.groupBy("station_id").agg(F.min(at).alias("low"), F.max(at).alias("high"), F.count(at).alias("n"))
+    # by the largest station, since slices with more pieces take hardly longer than those with few
+    low, high, n = stations.agg(F.min("low"), F.max("high"), F.max("n")).first()
     # a slice's table of ways grows with the square of the number of states, so slices get shorter
-    width = slice_width(low, high, n * max(1, k * k // 16))
+    width = slice_width(low, high, (n or 0) * max(1, k * k // 16))
     squares = [squared_distance(F.col("features"), F.get("centers", j), DIM).alias(f"d{j}") for j in range(k)]
     rows = timed.join(centers, "station_id").select("station_id", time_slice(at, low, width).alias("slice"), "obs_id", "obs_ts", *squares)
     return smoothed_states(rows, k, stay)

@@ -124,3 +124,25 @@ def test_drift_is_the_part_of_readings_that_changed_cluster(spark, sf001):
         (dt.date(2025, 12, 1), 6, 0.0, 0.0, 0.0), (dt.date(2026, 1, 1), 5, 0.0, 0.0, 0.5)
     ]
     assert model_drift.model_drift(df.limit(0), 2, dt.datetime(2025, 12, 1)).count() == 0
+
+
+def test_pieces_of_a_slice_are_followed_together(monkeypatch):
+    """Made-up distances: however short the pieces are, the states are those of the whole sequence."""
+    squares = np.random.default_rng(5).integers(0, 4, (97, 3)).astype(float)
+    change = weather_states.change_costs(3, 0.6)
+    _, ways = weather_states.ways_through(squares / 2, change, np.array([3]), np.arange(3))
+    costs = [sum(squares[np.arange(97), w] / 2) + sum(change[a, b] for a, b in itertools.pairwise(w)) for w in ways[:, 0].T]
+    want = min(tuple(w) for w, c in zip(ways[:, 0].T.tolist(), costs, strict=True) if c <= min(costs) + 1e-9)
+    steps = []
+    together = weather_states.ways_through_pieces
+    monkeypatch.setattr(weather_states, "ways_through_pieces", lambda own, *a: steps.append(own.shape) or together(own, *a))
+    for rows in (4, 7, 200):
+        monkeypatch.setattr(weather_states, "PIECE_ROWS", rows)
+        found = [weather_states.ways_through_pieces(p, change, np.tile(np.arange(4), (p.shape[1], 1)), np.tile(np.arange(3), (p.shape[1], 1))) for _, p in weather_states.in_pieces(squares / 2)]
+        assert sum(n * pieces for n, pieces, _ in steps) == 97 and len(steps) <= 2
+        steps.clear()
+        costs = np.concatenate([c for c, _ in found])
+        ranks = np.array([[[sorted(w[:, p, b].T.tolist()).index(w[:, p, b, e].tolist()) for e in range(3)] for b in range(4)] for _, w in found for p in range(w.shape[1])])
+        before, last = weather_states.choose_borders(costs, ranks)
+        ways = [w[:, p] for _, w in found for p in range(w.shape[1])]
+        assert tuple(int(s) for w, b, e in zip(ways, before, last, strict=True) for s in w[:, b, e]) == want
