@@ -1,38 +1,41 @@
-"""Code lengths of words under prediction by partial matching (PPM) over bytes.
+"""Code lengths of texts under prediction by partial matching (PPM) over bytes.
 
-A word is coded byte by byte, with the space behind it as its last symbol. The context of a byte is what
-the word has before it, up to ORDER bytes, the space before the word included. An event is a context
-and the symbol that follows, packed into one number: the symbol in the lowest byte, then the context,
-nearest byte first, and zeros where the word has not begun. Events that share the nearest two context
-bytes form one shard of the context trie, in which all longer contexts can be followed.
+A text is coded byte by byte, with a line feed behind it as its last symbol. The context of a byte is the
+text before it, up to ORDER bytes, across words and sentences; at the start of a text, the context begins
+with a line feed. An event is a context and the symbol that follows, packed into one number: the symbol in
+the lowest byte, then the context, nearest byte first, and zeros before the text. Events that share the nearest
+two context bytes form one shard of the context trie, in which all longer contexts can be followed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 ORDER = 5
-SPACE = 32
+END = 10
+# Bytes whose events are worked out at once.
+PART_BYTES = 1 << 20
 
 
-def word_events(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The events of all words in a row, and where each word's events start."""
-    text = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-    events, open_ = text.astype(np.int64), np.ones(len(text), bool)
-    for back in range(1, ORDER + 1):
-        before = np.zeros(len(text), np.int64)
-        before[back:] = text[:-back]
-        events |= np.where(open_, before, 0) << (8 * back)
-        open_ &= before != SPACE
-    starts = np.cumsum(np.fromiter((len(w) + 1 for w in words), np.int64, len(words)))
-    return events[1:], np.concatenate([[0], starts[:-1]])
+def text_events(texts: bytes) -> Iterator[np.ndarray]:
+    """The event of every byte of some texts in a row, each with a line feed at its end and nowhere else."""
+    for at in range(0, len(texts), PART_BYTES):
+        before = texts[at - ORDER : at] if at >= ORDER else b"\n" + texts[:at]
+        text = np.frombuffer(before + texts[at : at + PART_BYTES], np.uint8).astype(np.int64)
+        events = text.copy()
+        for back in range(1, ORDER + 1):
+            events[back:] |= text[:-back] << (8 * back)
+        ends = np.flatnonzero(text == END)
+        for behind in range(1, ORDER):  # nothing before the text belongs to the context
+            events[ends[ends < len(text) - behind] + behind] &= (1 << 8 * (behind + 1)) - 1
+        yield events[len(before) :]
 
 
-def shard_of(events: Column) -> Column:
+def shard_of(events: np.ndarray) -> np.ndarray:
     """The nearest two context bytes of each event."""
-    return F.shiftright(events, 8).bitwiseAND(F.lit(0xFFFF))
+    return events >> 8 & 0xFFFF
 
 
 def code_lengths(events: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:

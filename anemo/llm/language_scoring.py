@@ -1,185 +1,212 @@
-"""Score documents by a PPM model and by word frequencies, both learned from the corpus.
-
-The PPM model tries the longest context first: a sentence that training texts have word for word is
-coded as a whole. Otherwise an escape leads to its words, of which known ones are coded as a whole in
-turn, and the last escape leads to the trie of byte contexts that spells a word out.
-"""
+"""Score documents by a PPM model over bytes and by word frequencies, both learned from the corpus."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anemo.llm.byte_contexts import code_lengths, shard_of, word_events
-from anemo.llm.common import binary_values, cut_lineage
+from anemo.llm.byte_contexts import PART_BYTES, code_lengths, shard_of, text_events
+from anemo.llm.common import binary_values
 
-# Documents whose different sentences, words and events are looked up together.
-BLOCK_DOCUMENTS = 4096
-# Words whose events are worked out at once.
-WORDS_AT_A_TIME = 1 << 16
+# Text whose different words and events are looked up together.
+BLOCK_BYTES = 1 << 24
+# Groups in which the different words of the corpus are counted.
+WORD_GROUPS = 256
 SMOOTHING = 0.1
-# Taken off each count of a sentence or word and given to the escape.
-DISCOUNT = 0.7
-
-SENTENCE, WORD, EVENT = 0, 1, 2
-
-
-def sentences(text: bytes) -> list[bytes]:
-    """The sentences of a text: words in lower case with a space behind each.
-
-    The last one also has the end of the text, which is a word of its own, written as a line feed.
-    """
-    return re.split(rb"(?<=[.!?] )", b" ".join([*text.lower().split(), b"\n"]))
 
+WORD, EVENT = 0, 1
 
-def hashes(items: list[bytes]) -> np.ndarray:
-    """64-bit hashes, which stand for sentences and words between tasks; among 10^9, two will hardly ever agree."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, items), np.uint64, len(items)).view(np.int64)
 
+def plain_text(text: bytes) -> bytes:
+    """A text as it is scored: its words in lower case, a space between them, and a line feed as its end."""
+    return b" ".join(text.lower().split()) + b"\n"
 
-@dataclass
-class BlockText:
-    """The different sentences and words of a block of documents; most of the work is done once for each."""
 
-    sentences: dict[bytes, int]
-    words: list[bytes]
-    tokens: np.ndarray
-    starts: np.ndarray
+def tokens_of(text: bytes) -> list[bytes]:
+    """The words of a plain text and its end."""
+    return [*text.split(), b"\n"]
 
-    @classmethod
-    def of(cls, sentences: dict[bytes, int]) -> BlockText:
-        words: dict[bytes, int] = {}
-        sizes: list[int] = []
 
-        def numbers() -> Iterator[int]:  # one sentence is split at a time
-            for sentence in sentences:
-                own = [w for w in sentence.split(b" ") if w]
-                sizes.append(len(own))
-                for word in own:
-                    yield words.setdefault(word, len(words))
+def hashes(words: Iterable[bytes], size: int) -> np.ndarray:
+    """64-bit hashes, which stand for words between tasks; among 10^9, two will hardly ever agree."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, size)
 
-        tokens = np.fromiter(numbers(), np.int32)
-        return cls(sentences, [w if w != b"\n" else b"" for w in words], tokens, np.cumsum([0, *sizes[:-1]]))
 
-    def word_parts(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Some of the words at a time: which, their events and where each word's events start."""
-        for at in range(0, len(self.words), WORDS_AT_A_TIME):
-            part = slice(at, at + WORDS_AT_A_TIME)
-            yield part, *word_events(self.words[part])
+def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, with their counts added up."""
+    key, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(inverse, np.concatenate(counts), len(key)).astype(np.int64)
 
 
-def log_share(counts: np.ndarray, total: int, kinds: int, spelled: np.ndarray) -> np.ndarray:
-    """Log10 probability of items seen `counts` times of `total`, `kinds` different ones; an escape gives `spelled`."""
-    with np.errstate(divide="ignore"):
-        own = np.log10(np.maximum(counts - DISCOUNT, 0) / max(1, total))
-    escape = np.log10(DISCOUNT * kinds / total) if total else 0.0
-    high, low = np.maximum(own, escape + spelled), np.minimum(own, escape + spelled)
-    return high + np.log10(1 + 10.0 ** (low - high))
+def training_totals(rows: DataFrame) -> tuple[int, int, int, np.ndarray]:
+    """Bytes of all texts, training tokens, how many different ones, and how often each byte follows each other one."""
+    PAIRS, SIZES = WORD_GROUPS, WORD_GROUPS + 256
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: set[bytes] = set()
+        texts: list[bytes] = []
+        pairs, sizes = np.zeros(1 << 16, np.int64), np.zeros(2, np.int64)
 
-def block_features(blocks: DataFrame) -> DataFrame:
-    """Sentences, words and byte events of each block of documents, with their counts in its training documents.
+        def groups() -> pa.RecordBatch:
+            data = np.frombuffer(b"\n" + b"".join(texts), np.uint8)
+            for at in range(0, len(data), PART_BYTES):
+                part = data[at : at + PART_BYTES + 1].astype(np.int64)
+                pairs[:] += np.bincount(part[:-1] << 8 | part[1:], minlength=len(pairs))
+            found = hashes(words, len(words))
+            group = (found % WORD_GROUPS).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            split = np.split(found[order], np.searchsorted(group[order], np.arange(1, WORD_GROUPS)))
+            return pa.RecordBatch.from_pydict({"part": pa.array(range(WORD_GROUPS), pa.int32()), "found": [x.tobytes() for x in split]})
 
-    Returns kind, key (an event, or the hash of a sentence or word), block, count. The empty word stands for the
-    end of a text.
+        held = 0
+        for batch in batches:
+            for text, train in zip(binary_values(batch.column("text")), batch.column("train").to_pylist(), strict=True):
+                sizes[0] += len(text)
+                if not train:
+                    continue
+                text = plain_text(text)
+                tokens = tokens_of(text)
+                sizes[1] += len(tokens)
+                words.update(tokens)
+                texts.append(text)
+                held += len(text)
+                if held >= BLOCK_BYTES:
+                    yield groups()
+                    held = 0
+                    words.clear()
+                    texts.clear()
+        yield groups()
+        found = [*(x.tobytes() for x in pairs.reshape(256, 256)), sizes.tobytes()]
+        yield pa.RecordBatch.from_pydict({"part": pa.array(range(PAIRS, SIZES + 1), pa.int32()), "found": found})
+
+    def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, found = key[0].as_py(), None
+        for batch in batches:
+            for x in batch.column("found").to_pylist():
+                if part < PAIRS:
+                    own = np.frombuffer(x, np.uint64)
+                    found = own if found is None else np.union1d(found, own)
+                else:
+                    found = np.frombuffer(x, np.int64) + (0 if found is None else found)
+        numbers = [len(np.unique(found))] if part < PAIRS else found.tolist()
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "numbers": pa.array([numbers], pa.list_(pa.int64()))})
+
+    found = rows.select("text", "train").mapInArrow(parts, "part int, found binary")
+    totals = {r["part"]: r["numbers"] for r in found.groupBy("part").applyInArrow(total, "part int, numbers array<long>").collect()}
+    n_bytes, tokens = totals.get(SIZES, (0, 0))
+    kinds = sum(totals[g][0] for g in range(WORD_GROUPS) if g in totals)
+    return n_bytes, tokens, kinds, np.array([totals.get(PAIRS + a, [0] * 256) for a in range(256)])
+
+
+def questions(blocks: DataFrame, number: int) -> DataFrame:
+    """The different words and byte events of each block of documents, with their counts in its training documents.
+
+    Returns kind, shard, block, keys and counts: one row for all that a block asks of a shard, in order.
     """
 
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[bytes, int] = {}
+        texts: dict[bool, list[bytes]] = {True: [], False: []}
+        words: Counter[bytes] = Counter()
         for batch in batches:
             for text, train in zip(binary_values(batch.column("text")), batch.column("train").to_pylist(), strict=True):
-                for sentence in sentences(text):
-                    counts[sentence] = counts.get(sentence, 0) + train
-        block = BlockText.of(counts)
-        times = np.fromiter(counts.values(), np.int64, len(counts))
-        sizes = np.diff(np.append(block.starts, len(block.tokens)))
-        word_times = np.bincount(block.tokens, np.repeat(times, sizes), len(block.words)).astype(np.int64)
-        found = []
-        for part, events, starts in block.word_parts():
-            event, inverse = np.unique(events, return_inverse=True)
-            own = np.repeat(word_times[part], np.diff(np.append(starts, len(events))))
-            found.append((event, np.bincount(inverse, own, len(event))))
-        event, inverse = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-        event_times = np.bincount(inverse, np.concatenate([f[1] for f in found]), len(event)).astype(np.int64)
-        for kind, keys, own in ((SENTENCE, hashes(list(counts)), times), (WORD, hashes(block.words), word_times), (EVENT, event, event_times)):
-            same = [pa.array(np.full(len(own), x, np.int32)) for x in (kind, key[0].as_py())]
-            yield pa.RecordBatch.from_arrays([same[0], pa.array(keys), same[1], pa.array(own)], ["kind", "key", "block", "count"])
-
-    return blocks.groupBy("block").applyInArrow(run, "kind int, key long, block int, count long")
-
-
-def event_scores(events: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """The log10 probability of every event, with the blocks that ask for it; one task follows one shard."""
+                text = plain_text(text)
+                texts[train].append(text)
+                words.update(tokens_of(text)) if train else words.update(dict.fromkeys(tokens_of(text), 0))
+        found, times = [], []
+        for train, some in texts.items():
+            for events in text_events(b"".join(some)):
+                event, count = np.unique(events, return_counts=True)
+                found.append(event)
+                times.append(count * train)
+        event, event_times = summed(found, times)
+        word, word_times = hashes(words, len(words)), np.fromiter(words.values(), np.int64, len(words))
+        for kind, keys, counts, shards in ((WORD, word, word_times, word % number), (EVENT, event, event_times, shard_of(event))):
+            order = np.lexsort((keys, shards))
+            shard, starts = np.unique(shards[order], return_index=True)
+            columns = {"kind": np.full(len(shard), kind, np.int32), "shard": shard.astype(np.int32), "block": np.full(len(shard), key[0].as_py(), np.int32)}
+            for name, values in (("keys", keys), ("counts", counts.astype(np.uint32))):
+                columns[name] = [x.tobytes() for x in np.split(values[order], starts[1:])]
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return blocks.groupBy("block").applyInArrow(run, "kind int, shard int, block int, keys binary, counts binary")
+
+
+def answers(asked: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """For each row of `asked`, the training counts of its words or the log10 probabilities of its events, in order."""
 
     def run(table: pa.Table) -> pa.Table:
-        value = code_lengths(table.column("event").to_numpy(), table.column("count").to_numpy(), pairs)
-        blocks = table.column("blocks").cast(pa.list_(pa.int32()))
-        return pa.table({"event": table.column("event"), "blocks": blocks, "value": pa.array(value)})
+        kind = table.column("kind")[0].as_py()
+        keys = [np.frombuffer(x, np.int64 if kind == EVENT else np.uint64) for x in table.column("keys").to_pylist()]
+        key, count = summed(keys, [np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+        value = code_lengths(key, count, pairs) if kind == EVENT else count.astype(float)
+        found = pa.array([value[np.searchsorted(key, own)].tobytes() for own in keys], pa.binary())
+        return pa.table({"kind": table.column("kind"), "shard": table.column("shard"), "block": table.column("block"), "found": found})
 
-    shards = events.select(F.col("key").alias("event"), "count", "blocks", shard_of(F.col("key")).alias("shard")).groupBy("shard")
-    return shards.applyInArrow(run, "event long, blocks array<int>, value double")
+    return asked.groupBy("kind", "shard").applyInArrow(run, "kind int, shard int, block int, found binary")
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
     """Log10 probabilities of whole texts under two models of the rows whose `train` is true.
 
     `documents` has doc_id, text and train. A text is taken as its words, A-Z in lower case, and an end. The
+    PPM model codes it byte by byte, each in the context of the bytes before it, whatever words they belong to. The
     base model gives a word seen c times (c + 0.1) / (N + 0.1 (V + 1)), with N training tokens of V kinds.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens (N), base_score, score. A null
     text counts as empty and has just its end. Rows that share a doc_id are scored each. Without any
     training rows, all bytes are equally likely.
 
-    Documents are gathered in blocks of some thousand, and a block asks once for each of its different
-    sentences, words and events. So a word in all documents makes one row for each block, not for each
-    document. The trie is worked through in shards, by context.
+    Documents are gathered in blocks of some megabytes, and a block asks once for each of its different
+    words and events. So a word in all documents is sent once for each block, not for each document. The
+    trie is worked through in shards, by context.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("train", F.lit(False)).alias("train"))
-    number = max(1, -(-rows.count() // BLOCK_DOCUMENTS))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(number)).cast("int").alias("block")
+    n_bytes, tokens, kinds, pairs = training_totals(rows)
+    number = max(1, -(-n_bytes // BLOCK_BYTES))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(number)).cast("int").alias("block")
     blocks = rows.select("*", block).repartition(number, "block")
 
-    features = block_features(blocks).groupBy("kind", "key").agg(F.sum("count").alias("count"), F.collect_list("block").alias("blocks"))
-    features = cut_lineage(features)
-    whole, events = features.where(F.col("kind") != EVENT), features.where(F.col("kind") == EVENT)
-    seen = {r["kind"]: (r["total"], r["kinds"]) for r in whole.groupBy("kind").agg(F.sum("count").alias("total"), F.count_if(F.col("count") > 0).alias("kinds")).collect()}
-    tokens, kinds = seen.get(WORD, (0, 0))
-    pairs = np.zeros((256, 256), np.int64)  # of two bytes there are so many at most
-    for pair, count in events.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF))).agg(F.sum("count")).collect():
-        pairs[pair >> 8, pair & 255] = count
-
-    answers = whole.select("kind", "key", F.col("count").cast("double").alias("value"), F.explode("blocks").alias("block"))
-    spelled = event_scores(events, pairs).select(F.lit(EVENT).alias("kind"), F.col("event").alias("key"), "value", F.explode("blocks").alias("block"))
-
     def run(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        kind, key, value = (answers.column(c).to_numpy() for c in ("kind", "key", "value"))
-        order = np.lexsort((key, kind))
-        bounds = np.searchsorted(kind[order], [SENTENCE, WORD, EVENT, EVENT + 1])
-        known = {k: (key[order[a:b]], value[order[a:b]]) for k, a, b in zip((SENTENCE, WORD, EVENT), bounds, bounds[1:], strict=False)}
-
-        def answer(kind: int, keys: np.ndarray) -> np.ndarray:
-            return known[kind][1][np.searchsorted(known[kind][0], keys)]
-
-        parts: dict[bytes, int] = {}
-        texts = [[parts.setdefault(s, len(parts)) for s in sentences(t)] for t in binary_values(documents.column("text"))]
-        block = BlockText.of(parts)
-        counts = answer(WORD, hashes(block.words))
-        bytewise = np.concatenate([np.add.reduceat(answer(EVENT, events), starts) for _, events, starts in block.word_parts()])
-        base = np.log10((counts + SMOOTHING) / (tokens + SMOOTHING * (kinds + 1)))
-        by_word = (np.ones(len(counts)), counts > 0, base, log_share(counts, tokens, kinds, bytewise))
-        size, hits, base, words = (np.add.reduceat(x[block.tokens].astype(float), block.starts) for x in by_word)
-        score = log_share(answer(SENTENCE, hashes(list(parts))), *seen.get(SENTENCE, (0, 0)), words)
-        at, starts = np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
-        size, hits, base, score = (np.add.reduceat(x[at], starts) for x in (size, hits, base, score))
-        columns = {"n_tokens": size.astype(np.int64), "n_known": hits.astype(np.int64), "train_tokens": np.full(len(size), tokens), "base_score": base, "score": score}
+        answers = answers.sort_by([("kind", "ascending"), ("shard", "ascending")])
+        kind, found = answers.column("kind").to_numpy(), answers.column("found").to_pylist()
+        first = int(np.searchsorted(kind, EVENT))
+        texts = [plain_text(t) for t in binary_values(documents.column("text"))]
+
+        words: dict[bytes, int] = defaultdict(count().__next__)  # numbers each new word
+        numbered = [np.fromiter(map(words.__getitem__, tokens_of(t)), np.int32) for t in texts]
+        size, token = np.array([len(x) for x in numbered]), np.concatenate(numbered)
+        word, times = hashes(words, len(words)), np.empty(len(words))
+        times[np.lexsort((word, word % number))] = np.frombuffer(b"".join(found[:first]))
+        share = np.log10((times + SMOOTHING) / (tokens + SMOOTHING * (kinds + 1)))
+        starts = np.cumsum(size) - size
+        known, base = (np.add.reduceat(x[token], starts) for x in ((times > 0).astype(np.int64), share))
+
+        ends = np.cumsum([len(t) for t in texts])
+        parts = []
+        for events in text_events(b"".join(texts)):
+            inverse, event = pd.factorize(events)
+            parts.append((event, inverse.astype(np.int32)))
+        place, event = pd.factorize(np.concatenate([e for e, _ in parts]))
+        value = np.empty(len(event))
+        value[np.lexsort((event, shard_of(event)))] = np.frombuffer(b"".join(found[first:]))
+        values = np.split(value[place], np.cumsum([len(e) for e, _ in parts])[:-1])
+        score, at = np.zeros(len(texts)), 0
+        for own, (_, inverse) in zip(values, parts):  # a text may go on in the next part
+            a, b = np.searchsorted(ends, [at, at + len(inverse) - 1], "right")
+            begins = np.concatenate([[0], ends[a:b] - at])
+            score[a : b + 1] += np.add.reduceat(own[inverse], begins)
+            at += len(inverse)
+        columns = {"n_tokens": size, "n_known": known, "train_tokens": np.full(len(size), tokens), "base_score": base, "score": score}
         return pa.table({"doc_id": documents.column("doc_id")} | {n: pa.array(c) for n, c in columns.items()})
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(answers.unionByName(spelled).groupBy("block")).applyInArrow(run, schema)
+    found = answers(questions(blocks, number), pairs)
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(run, schema)

@@ -152,6 +152,13 @@ def test_scores(documents):
     assert rows[1].score == pytest.approx(rows[2].score)
 
 
+def test_scores_depend_on_the_order_of_known_words(spark):
+    """Made-up texts: the last two have the same trained words, one of them in the trained order."""
+    rows = [(i, f"go on to it {i % 7}", True) for i in range(50)] + [(50, "so go on to it 3", False), (51, "so to on go it 3", False)]
+    rows = {r.doc_id: r for r in language_scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
+    assert rows[50].base_score == pytest.approx(rows[51].base_score) and rows[50].score > rows[51].score + 1
+
+
 def test_grammar_weakens_negated_insults():
     machine = compose(scope("INwA", "w", {"I": "A"}, 1), scope("INwA", "N", {"I": "w", "A": "w"}, 2))
     assert machine.rewrite("wI") == "wA" and machine.rewrite("NwI") == "Nww" and machine.rewrite("I") == "I"
