@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anemo.llm.common import binary_values, cut_lineage
@@ -90,33 +90,71 @@ def discounts(times: dict[int, int]) -> tuple[float, float, float]:
     return tuple(min(k - 0.01, max(0.01, k - (k + 1) * y * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
 
 
+def counts_by_length(grams: DataFrame) -> DataFrame:
+    """length, gram, count for the table `grams` (gram, count) and all shorter grams that end them.
+
+    The longest grams keep their counts. A shorter one is counted by how many different bytes stand before it; these
+    are gathered as the bits of four numbers, so that all lengths are counted in one pass.
+    """
+    ends = [
+        F.struct(
+            F.lit(n).alias("length"),
+            F.col("gram").bitwiseAND(F.lit(256**n - 1)).alias("gram"),
+            F.shiftright("gram", 8 * n).bitwiseAND(F.lit(255)).cast("int").alias("before"),
+            F.col("count") if n == ORDER else F.lit(0).cast("long").alias("count"),
+        )
+        for n in range(1, ORDER + 1)
+    ]
+    bit = F.expr("shiftleft(1L, before % 64)")
+    sets = [F.bit_or(F.when(F.floor(F.col("before") / 64) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"set{i}") for i in range(4)]
+    found = grams.select(F.inline(F.array(*ends))).groupBy("length", "gram").agg(F.sum("count").alias("count"), *sets)
+    different = reduce(Column.__add__, [F.bit_count(f"set{i}") for i in range(4)]).cast("long")
+    return found.select("length", "gram", F.when(F.col("length") == ORDER, F.col("count")).otherwise(different).alias("count"))
+
+
 def train_model(texts: DataFrame) -> DataFrame:
     """The model of the column `text`: key, value, count (how often the row was of use in the training text).
 
     The longest grams are counted as they occur, shorter ones by how many different bytes stand before them. Each order
-    shares what its discounts leave by the next shorter one, and the shortest by an even chance of all bytes.
+    shares what its discounts leave by the next shorter one, and the shortest by an even chance of all bytes. All orders
+    are worked out together, in groups of bounded size: the grams of one context, and those with the same last three bytes.
     """
-    counts = [cut_lineage(gram_counts(texts))]
-    for order in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit(256**order - 1)).alias("gram")
-        counts.append(counts[-1].select(shorter).groupBy("gram").agg(F.count("*").alias("count")))
-    rows, below = [], None
-    for order, table in enumerate(reversed(counts), 1):
-        few = table.where("count <= 4").groupBy("count").agg(F.count("*").alias("n")).collect()
-        off = discounts({r["count"]: r["n"] for r in few})
-        taken: Column = F.when(F.col("count") == 1, off[0]).when(F.col("count") == 2, off[1]).otherwise(off[2])
-        grams = table.select("gram", "count", taken.alias("taken"), F.shiftright("gram", 8).alias("context"))
-        contexts = grams.groupBy("context").agg(F.sum("count").alias("total"), (F.sum("taken") / F.sum("count")).alias("open"))
-        grams = grams.join(contexts, "context").withColumn("tail", F.col("gram").bitwiseAND(F.lit(256 ** (order - 1) - 1)))
-        grams = grams.withColumn("low", F.lit(1 / 256)) if below is None else grams.join(below, "tail")
-        chance = (F.col("count") - F.col("taken")) / F.col("total") + F.col("open") * F.col("low")
-        grams = cut_lineage(grams.select("gram", "count", "open", "low", chance.alias("chance")))
-        below = grams.select(F.col("gram").alias("tail"), F.col("chance").alias("low"))
-        gain = F.ln("chance") - F.ln("open") - F.ln("low")
-        rows.append(grams.select((F.col("gram") + key_start(GAIN, order)).alias("key"), gain.alias("value"), "count"))
-        rows.append(contexts.select((F.col("context") + key_start(OPENING, order - 1)).alias("key"), F.ln("open").alias("value"), F.col("total").alias("count")))
-    rows.append(grams.select((F.col("gram") + key_start(WHOLE, ORDER)).alias("key"), F.ln("chance").alias("value"), "count"))
-    return cut_lineage(reduce(DataFrame.unionByName, rows))
+    counts = cut_lineage(counts_by_length(gram_counts(texts)))
+    times: dict[int, dict[int, int]] = {n: {} for n in range(1, ORDER + 1)}
+    for r in counts.where("count <= 4").groupBy("length", "count").agg(F.count("*").alias("n")).collect():
+        times[r["length"]][r["count"]] = r["n"]
+    off = F.array(*[F.array(*map(F.lit, discounts(t))) for t in times.values()])
+    taken = F.get(F.get(off, F.col("length") - 1), F.least("count", F.lit(3)).cast("int") - 1)
+    context = Window.partitionBy("length", "context")
+    grams = counts.withColumn("taken", taken).withColumn("context", F.shiftright("gram", 8))
+    grams = grams.withColumn("total", F.sum("count").over(context)).withColumn("open", F.sum("taken").over(context) / F.col("total"))
+    grams = grams.withColumn("first", F.col("gram") == F.min("gram").over(context))
+    own = ((F.col("count") - F.col("taken")) / F.col("total")).alias("own")
+    grams = cut_lineage(grams.select("length", "gram", "count", "context", "total", "open", "first", own))
+
+    # There are at most 256 + 65,536 grams of one and two bytes, whose chances go to all tasks.
+    chance = F.col("own") + F.col("open") * F.col("low")
+    tail = F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * (length - 1)) - 1"))
+    following = [(F.col("length") + 1).alias("length"), F.col("gram").alias("tail"), chance.alias("low")]
+    one = grams.where("length = 1").withColumn("low", F.lit(1 / 256)).select(*following)
+    two = grams.where("length = 2").withColumn("tail", tail).join(F.broadcast(one.drop("length")), "tail").select(*following)
+    grams = grams.withColumn("tail", tail).join(F.broadcast(one.unionByName(two)), ["length", "tail"], "left")
+    grams = grams.withColumn("low", F.when(F.col("length") == 1, 1 / 256).otherwise(F.col("low")))
+    ends = [F.col("gram").bitwiseAND(F.lit(256**n - 1)) for n in range(3, ORDER)]
+    for n in range(4, ORDER + 1):
+        shorter = F.max(F.when(F.col("length") == n - 1, chance)).over(Window.partitionBy(*ends[: n - 3]))
+        grams = grams.withColumn("low", F.when(F.col("length") == n, shorter).otherwise(F.col("low")))
+
+    def row(kind: int, length: Column, gram: str, value: Column, count: str) -> Column:
+        key = F.col(gram) + F.shiftleft((length + 8 * kind).cast("long"), 8 * ORDER)
+        return F.struct(key.alias("key"), value.alias("value"), F.col(count).alias("count"))
+
+    length = F.col("length")
+    gain = row(GAIN, length, "gram", F.ln("chance") - F.ln("open") - F.ln("low"), "count")
+    opening = F.when(F.col("first"), row(OPENING, length - 1, "context", F.ln("open"), "total"))
+    whole = F.when(length == ORDER, row(WHOLE, length, "gram", F.ln("chance"), "count"))
+    rows = grams.withColumn("chance", chance).select(F.explode(F.array(gain, opening, whole)).alias("row"))
+    return cut_lineage(rows.where("row IS NOT NULL").select("row.*"))
 
 
 def map_of_rows(model: DataFrame) -> np.ndarray:

@@ -49,6 +49,17 @@ def test_perplexities_match_a_plain_model(spark, monkeypatch, frequent):
     assert [got[i] for i in range(len(TEXTS))] == [p and pytest.approx(p) for p in _plain_perplexities(raw[:3], raw)]
 
 
+def test_parts_of_a_model_do_not_multiply(spark):
+    """Each part costs files in every later shuffle, so they must not grow with the number of gram lengths."""
+    documents = spark.createDataFrame([(i, t, "en", 1, 2) for i, t in enumerate(TEXTS)], SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        model = kneser_ney.train_model(documents)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert model.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_junk_is_told_from_text(spark):
     """Made-up sentences in two languages; junk repeats one of their words. Some ids are null or repeated."""
     words = {"en": "the river rose and a town moved its market up this hill".split(), "de": "der Fluss stieg und die Stadt zog mit dem Markt".split()}
